@@ -13,10 +13,17 @@ spreadsheet tools, folds compatibility forms and tidies whitespace:
 Deleting before normalising reaches the fixed point of repeated cleaning in
 one pass, so a cleaned value never changes when cleaned again.
 
-Everything except NFKC runs as JVM regular expressions inside whole-stage
-code generation. NFKC has no Spark built-in, so it runs in an Arrow-batched
-pandas UDF that only receives values holding a non-ASCII character (all
-others are passed as null and restored with ``coalesce``).
+NFKC has no Spark built-in, so cleaning runs in an Arrow UDF: each Arrow
+batch is cleaned with vectorised Arrow kernels (regular expressions and
+substring replacement over the whole batch), and only the few values that
+hold a non-ASCII character are normalised one by one. A record's cells are
+cleaned as one flat array of all cells of the batch, so no explode or
+regrouping is needed. This is several times faster than per-element JVM
+regular expressions inside higher-order functions, which fall back to
+interpreted evaluation.
+
+The JVM patterns below (WS, EDGE) serve the cheap checks that stay in
+whole-stage code generation, such as leading-whitespace tests.
 """
 
 from __future__ import annotations
@@ -24,6 +31,8 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,58 +42,65 @@ from pyspark.sql import types as T
 WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 # Leading or trailing whitespace runs.
 EDGE = "^" + WS + "+|" + WS + r"+\z"
-# Characters deleted by cleaning: C0 controls except TAB and LF, DEL,
-# U+200B-U+200F, U+202A-U+202E, U+2060 and U+FEFF.
-DELETE = r"[\x{00}-\x{08}\x{0B}-\x{1F}\x{7F}\x{200B}-\x{200F}\x{202A}-\x{202E}\x{2060}\x{FEFF}]"
-# Two or more spaces or tabs.
-BLANK_RUN = r"[ \t]{2,}"
-NON_ASCII = r"[^\x{00}-\x{7F}]"
 NBSP = "\u00a0"
 # A first character that is whitespace or of general category C.
 SUSPICIOUS_START = r"^[\p{IsWhite_Space}\p{C}]"
 
+# The same whitespace set spelled out for Arrow's regular expressions (RE2):
+# TAB-CR, U+001C-U+001F, space, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F and U+3000.
+ARROW_WS = (
+    r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+)
+ARROW_EDGE = "^" + ARROW_WS + "+|" + ARROW_WS + "+$"
+# Characters deleted by cleaning: C0 controls except TAB and LF, DEL,
+# U+200B-U+200F, U+202A-U+202E, U+2060 and U+FEFF.
+DELETE = r"[\x{00}-\x{08}\x{0B}-\x{1F}\x{7F}\x{200B}-\x{200F}\x{202A}-\x{202E}\x{2060}\x{FEFF}]"
+BLANK_RUN = r"[ \t]{2,}"
 
-@F.pandas_udf(T.StringType())
-def _nfkc(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
 
+def clean_values(values: pa.Array) -> pa.Array:
+    """Clean a flat Arrow string array; nulls stay null."""
+    v = pc.replace_substring_regex(values, DELETE, "")
+    v = pc.replace_substring(v, NBSP, " ")
+    wide = pc.fill_null(pc.invert(pc.string_is_ascii(v)), False)
+    subset = pc.filter(v, wide).to_pylist()
+    if subset:
+        normalised = pa.array([unicodedata.normalize("NFKC", x) for x in subset], pa.string())
+        v = pc.replace_with_mask(v, wide, normalised)
+    v = pc.replace_substring_regex(v, ARROW_EDGE, "")
+    return pc.replace_substring_regex(v, BLANK_RUN, " ")
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _nfkc_array(values: pd.Series) -> pd.Series:
-    def norm(arr):
-        if arr is None:
-            return None
-        return [None if v is None else unicodedata.normalize("NFKC", v) for v in arr]
 
-    return values.map(norm)
+def _combined(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
-def _pre_clean(c: Column) -> Column:
-    return F.translate(F.regexp_replace(c, DELETE, ""), NBSP, " ")
+@F.arrow_udf(T.StringType())
+def _clean_strings(values: pa.Array) -> pa.Array:
+    return clean_values(_combined(values).cast(pa.string()))
 
 
-def _post_clean(c: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(c, EDGE, ""), BLANK_RUN, " ")
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _clean_lists(values: pa.Array) -> pa.Array:
+    # Clean the flat child array in one pass and reuse the list offsets and
+    # validity, so every record keeps its cell count, order and nulls.
+    lists = _combined(values)
+    cleaned = clean_values(lists.values.cast(pa.string()))
+    return pa.ListArray.from_arrays(lists.offsets, cleaned, mask=lists.is_null())
 
 
 def clean_text(c: Column | str) -> Column:
     """Clean one string column; nulls stay null."""
     c = F.col(c) if isinstance(c, str) else c
-    pre = _pre_clean(c)
-    normalised = F.coalesce(_nfkc(F.when(pre.rlike(NON_ASCII), pre)), pre)
-    return _post_clean(normalised)
+    return _clean_strings(c)
 
 
 def clean_cells(cells: Column | str) -> Column:
-    """Clean every element of an array<string> column, keeping order and count.
-
-    The record stays one row, so cleaning needs no explode and no regrouping.
-    """
+    """Clean every element of an array<string> column, keeping order and count."""
     cells = F.col(cells) if isinstance(cells, str) else cells
-    pre = F.transform(cells, _pre_clean)
-    needs_nfkc = F.exists(pre, lambda x: x.rlike(NON_ASCII))
-    normalised = F.coalesce(_nfkc_array(F.when(needs_nfkc, pre)), pre)
-    return F.transform(normalised, _post_clean)
+    return _clean_lists(cells)
 
 
 def strip_ws(c: Column | str) -> Column:

@@ -60,11 +60,14 @@ def data_records_of(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Cleaned data records of the files in ``headers``, with the header columns attached.
 
     The file-level side is one row per file; adaptive execution broadcasts it
-    when its measured size allows and shuffles both sides otherwise.
+    when its measured size allows and shuffles both sides otherwise. Records
+    are joined first and cleaned after, so only records of these files pass
+    through cleaning.
     """
-    recs = records.select("file_id", "record_no", clean_cells("cells").alias("cells"))
+    recs = records.select("file_id", "record_no", "cells")
     joined = recs.join(headers, "file_id", "inner").where(F.col("record_no") > F.col("header_no"))
-    return joined.where(F.exists("cells", lambda x: x != ""))
+    cleaned = joined.withColumn("cells", clean_cells("cells"))
+    return cleaned.where(F.exists("cells", lambda x: x != ""))
 
 
 def chosen_headers(t: Tables, complete_only: bool = True) -> DataFrame:

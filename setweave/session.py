@@ -6,20 +6,40 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution with
+# SQL settings every job relies on: UTC timestamps, adaptive execution with
 # skew-join splitting and partition coalescing, Arrow for Python steps.
-JOB_CONF = {
+#
+# Broadcast joins are chosen only from measured sizes. Static planning
+# estimates a table from its compressed Parquet files, and the export records
+# (arrays of short strings) expand many times when decoded, so an estimate
+# under the threshold can still be far too large to broadcast. Adaptive
+# execution instead sees the bytes each shuffle stage actually wrote and
+# broadcasts a side only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
+SQL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+# Session-level settings: the above plus no web UI or console progress.
+JOB_CONF = {
+    **SQL_CONF,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def apply_sql_conf(spark: SparkSession) -> None:
+    """Set ``SQL_CONF`` on a running session (all are runtime SQL settings)."""
+    for key, value in SQL_CONF.items():
+        spark.conf.set(key, value)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """A session with ``JOB_CONF``; for local runs and tests."""
     builder = SparkSession.builder.master(master).appName("setweave")

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from setweave.session import apply_sql_conf
+
 TABLE_NAMES = ("batches", "export_files", "export_records", "rosters")
 
 
@@ -26,7 +28,12 @@ class Tables:
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:
-    """Read the four Parquet tables ``<root>/<name>.parquet``."""
+    """Read the four Parquet tables ``<root>/<name>.parquet``.
+
+    Also applies the jobs' SQL settings to the session, so every job plans
+    with them whichever session it is given.
+    """
+    apply_sql_conf(spark)
     root = root.rstrip("/")
     frames = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in TABLE_NAMES}
     return Tables(**frames)
