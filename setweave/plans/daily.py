@@ -107,3 +107,7 @@ def daily_set_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 def set_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return set_feed_counts(read_tables(spark, root))
+
+
+def report_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return report_status(read_tables(spark, root))
