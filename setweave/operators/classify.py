@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from setweave.functions.text import clean_cells
 from setweave.sources.catalog import SPREADSHEET_EXTENSIONS, catalog_with_counts
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 FEEDS = ("onduty", "productivity", "ur", "accuracy")
 PREVIEW_RECORDS = 20
@@ -103,8 +103,15 @@ def classified_files(t: Tables, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFr
     """Every supported file with ``feed`` (null when no rule holds or unreadable).
 
     Keeps the catalog columns (batch_id, file_name, extension, modified_at,
-    byte_size, record_count) for the selection steps.
+    byte_size, record_count) for the selection steps. With the default rules
+    the result is derived once per run and stored.
     """
+    if rules is DEFAULT_RULES:
+        return derive(t, "classified", lambda: _classify(t, rules), materialize=True)
+    return _classify(t, rules)
+
+
+def _classify(t: Tables, rules: Sequence[Rule]) -> DataFrame:
     catalog = catalog_with_counts(t)
     previews = file_preview_of(t.export_records).select("file_id", "preview")
     files = catalog.join(previews, "file_id", "left")

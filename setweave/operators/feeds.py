@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from setweave.functions.text import clean_cells, normalize_account
 from setweave.operators.classify import classified_files
-from setweave.operators.headers import headers_of, with_key_columns
-from setweave.operators.selection import select_batch_feeds_of
-from setweave.tables import Tables, read_tables
+from setweave.operators.headers import file_headers, with_key_columns
+from setweave.operators.selection import select_batch_feeds
+from setweave.tables import Tables, derive, read_tables
 
 # Cell texts read as missing values, as spreadsheet readers do by default.
 NA_TOKENS = (
@@ -72,14 +72,22 @@ def data_records_of(headers: DataFrame, records: DataFrame) -> DataFrame:
 
 def chosen_headers(t: Tables, complete_only: bool = True) -> DataFrame:
     """Header facts of the files chosen per batch and feed."""
-    classified = classified_files(t)
-    chosen = select_batch_feeds_of(classified, t.batches)
+    chosen = select_batch_feeds(t)
     if complete_only:
         chosen = chosen.where(F.col("complete"))
-    headers = with_key_columns(headers_of(classified, t.export_records))
+    headers = with_key_columns(file_headers(t))
     return headers.join(chosen.select("file_id"), "file_id", "inner")
 
 
+def chosen_data(t: Tables) -> DataFrame:
+    """Cleaned data records of the chosen files of complete batches, stored once per run.
+
+    Every report step reads these rows; storing them means the sources are
+    scanned and cleaned once however many steps follow.
+    """
+    return derive(t, "chosen_data", lambda: data_records_of(chosen_headers(t), t.export_records), materialize=True)
+
+
 def feed_rows_of(data: DataFrame) -> DataFrame:
     """Adds account, account_key and date, and drops UR summary rows."""
     account = na_to_null(cell(F.col("cells"), F.col("account_col")))
@@ -95,11 +103,13 @@ def feed_rows(t: Tables) -> DataFrame:
     Files without an account column give no rows. Columns: batch_id, feed,
     file_id, record_no, cells, names, account, account_key, date.
     """
-    data = data_records_of(chosen_headers(t), t.export_records)
-    rows = feed_rows_of(data).where(F.col("account_col").isNotNull())
-    return rows.select(
-        "batch_id", "feed", "file_id", "record_no", "cells", "names", "account", "account_key", "date"
-    )
+    def build() -> DataFrame:
+        rows = feed_rows_of(chosen_data(t)).where(F.col("account_col").isNotNull())
+        return rows.select(
+            "batch_id", "feed", "file_id", "record_no", "cells", "names", "account", "account_key", "date"
+        )
+
+    return derive(t, "feed_rows", build)
 
 
 def load_feed_tables(t: Tables) -> DataFrame:
@@ -120,8 +130,7 @@ def feed_warnings(t: Tables) -> DataFrame:
 
 def drop_summary_rows(t: Tables) -> DataFrame:
     """Kept data records of every UR file, with its cleaned Date cell (null if empty or absent)."""
-    classified = classified_files(t).where(F.col("feed") == "ur")
-    headers = with_key_columns(headers_of(classified, t.export_records))
+    headers = with_key_columns(file_headers(t).where(F.col("feed") == "ur"))
     data = data_records_of(headers, t.export_records)
     date = cell(F.col("cells"), F.col("date_col"))
     kept = data.where(~date.eqNullSafe(SUMMARY_DATE))
@@ -130,8 +139,7 @@ def drop_summary_rows(t: Tables) -> DataFrame:
 
 def summary_filter_warnings(t: Tables) -> DataFrame:
     """UR files without a Date column, whose summary rows cannot be told apart."""
-    classified = classified_files(t).where(F.col("feed") == "ur")
-    headers = with_key_columns(headers_of(classified, t.export_records))
+    headers = with_key_columns(file_headers(t).where(F.col("feed") == "ur"))
     return headers.where(F.col("date_col").isNull()).select(
         "file_id", F.lit("no Date column; summary rows kept").alias("warning")
     )
@@ -195,7 +203,7 @@ def inferred_types_of(values: DataFrame, columns: DataFrame) -> DataFrame:
 
 def infer_types(t: Tables) -> DataFrame:
     """One type per column of every classified file, before any summary row is removed."""
-    headers = headers_of(classified_files(t), t.export_records)
+    headers = file_headers(t)
     values = column_values(data_records_of(headers, t.export_records))
     return inferred_types_of(values, header_columns(headers))
 
@@ -214,7 +222,7 @@ def typed_text(value: Column, kind: Column) -> Column:
 def sanitize_table(t: Tables) -> DataFrame:
     """Every data cell of every loaded feed table, cleaned when text, typed values unchanged."""
     headers = chosen_headers(t)
-    data = data_records_of(headers, t.export_records)
+    data = chosen_data(t)
     types = inferred_types_of(column_values(data), header_columns(headers)).select("file_id", "col", "type")
     rows = feed_rows_of(data).where(F.col("account_col").isNotNull())
     typed = column_values(rows).join(types, ["file_id", "col"], "inner")
@@ -229,9 +237,8 @@ def sanitize_table(t: Tables) -> DataFrame:
 
 def na_token_profile(t: Tables) -> DataFrame:
     """How often each NA token stands in each column of the chosen files of each feed."""
-    classified = classified_files(t)
-    chosen = select_batch_feeds_of(classified, t.batches).select("file_id")
-    headers = headers_of(classified, t.export_records).join(chosen, "file_id", "inner")
+    chosen = select_batch_feeds(t).select("file_id")
+    headers = file_headers(t).join(chosen, "file_id", "inner")
     values = column_values(data_records_of(headers, t.export_records))
     return (
         values.where(F.col("value").isin(*NA_TOKENS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from setweave.functions.text import clean_cells
 from setweave.operators.classify import classified_files
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 # Records that precede the header, per feed; on-duty exports start with a
 # timezone line and a note.
@@ -72,7 +72,8 @@ def headers_of(classified: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def file_headers(t: Tables) -> DataFrame:
-    return headers_of(classified_files(t), t.export_records)
+    """Headers of every classified file, derived once per run and stored."""
+    return derive(t, "headers", lambda: headers_of(classified_files(t), t.export_records), materialize=True)
 
 
 def header_promote(t: Tables) -> DataFrame:

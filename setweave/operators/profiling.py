@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from setweave.operators.classify import FEEDS, classified_files
 from setweave.operators.feeds import SUMMARY_DATE, cell, data_records_of, feed_rows
-from setweave.operators.headers import header_record_no, headers_of, with_key_columns
+from setweave.operators.headers import file_headers, header_record_no, with_key_columns
 from setweave.operators.membership import matched_rows_of, membership
-from setweave.operators.selection import select_batch_feeds_of
+from setweave.operators.selection import select_batch_feeds
 from setweave.tables import Tables, read_tables
 
 # Relative error of the distinct-count sketch (HyperLogLog++).
@@ -38,15 +38,13 @@ def duplicate_data_records(t: Tables) -> DataFrame:
 
 
 def chosen_files(t: Tables) -> DataFrame:
-    classified = classified_files(t)
-    return select_batch_feeds_of(classified, t.batches)
+    return select_batch_feeds(t)
 
 
 def ur_late_rows(t: Tables) -> DataFrame:
     """Per chosen UR file with a Date column: rows grouped by a Date other than the report day."""
-    classified = classified_files(t)
-    chosen = select_batch_feeds_of(classified, t.batches).where(F.col("feed") == "ur").select("file_id")
-    headers = with_key_columns(headers_of(classified, t.export_records)).join(chosen, "file_id", "left_semi")
+    chosen = select_batch_feeds(t).where(F.col("feed") == "ur").select("file_id")
+    headers = with_key_columns(file_headers(t)).join(chosen, "file_id", "left_semi")
     headers = headers.where(F.col("date_col").isNotNull())
     data = data_records_of(headers, t.export_records)
     date = cell(F.col("cells"), F.col("date_col"))
@@ -87,9 +85,8 @@ def frequent_accounts(t: Tables, share: float = FREQUENT_SHARE) -> DataFrame:
 
 def data_row_counts(t: Tables) -> DataFrame:
     """(batch_id, feed, file_id, n) for every chosen file; n counts its data records."""
-    classified = classified_files(t)
-    chosen = select_batch_feeds_of(classified, t.batches).select("batch_id", "feed", "file_id")
-    headers = headers_of(classified, t.export_records).join(chosen.select("file_id"), "file_id", "left_semi")
+    chosen = select_batch_feeds(t).select("batch_id", "feed", "file_id")
+    headers = file_headers(t).join(chosen.select("file_id"), "file_id", "left_semi")
     counts = data_records_of(headers, t.export_records).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     return chosen.join(counts, "file_id", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setweave.operators.classify import FEEDS, classified_files
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 MIN_FILES = 4
 
@@ -65,7 +65,7 @@ def batch_status_of(batches: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def batch_completeness(t: Tables) -> DataFrame:
-    return batch_status_of(t.batches, classified_files(t))
+    return derive(t, "batch_status", lambda: batch_status_of(t.batches, classified_files(t)), materialize=True)
 
 
 def select_batch_feeds_of(classified: DataFrame, batches: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def select_batch_feeds_of(classified: DataFrame, batches: DataFrame) -> DataFram
 
 
 def select_batch_feeds(t: Tables) -> DataFrame:
-    return select_batch_feeds_of(classified_files(t), t.batches)
+    """Chosen files per batch and feed, derived once per run and stored."""
+    return derive(t, "chosen", lambda: select_batch_feeds_of(classified_files(t), t.batches), materialize=True)
 
 
 def incomplete_batches(t: Tables) -> DataFrame:

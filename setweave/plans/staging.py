@@ -15,7 +15,7 @@ from setweave.functions.text import clean_cells
 from setweave.operators.audit import capped_sample_of, changed_cells_of, clean_stats_of, supported_records
 from setweave.session import scratch_dir
 from setweave.sources.catalog import SPREADSHEET_EXTENSIONS, catalog_with_counts
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 MIN_FILES = 4
 
@@ -41,7 +41,7 @@ def staging_status_of(batches: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def staging_status(t: Tables) -> DataFrame:
-    return staging_status_of(t.batches, catalog_with_counts(t))
+    return derive(t, "staging_status", lambda: staging_status_of(t.batches, catalog_with_counts(t)))
 
 
 def accepted_batches(t: Tables) -> DataFrame:

@@ -55,15 +55,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting names a shared file system folder and is used as
-    it is. Only when it is unset, as in local runs, a fresh local folder is
-    made for this session.
+    it is; a cluster session without it is an error, since checkpoints on a
+    machine-local folder would not survive the loss of that machine. Only a
+    local-mode session without the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="setweave-ckpt-"))
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for checkpoints")
+        configured = tempfile.mkdtemp(prefix="setweave-ckpt-")
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 # File name endings the exports come in, compared without case.
 SUPPORTED_EXTENSIONS = ("csv", "xlsx", "xlsm", "xls")
@@ -32,12 +32,15 @@ def files_with_records(records: DataFrame) -> DataFrame:
 
 def catalog_with_counts(t: Tables) -> DataFrame:
     """Supported files with their record count (0 for files without records)."""
-    counts = files_with_records(t.export_records)
-    return (
-        supported_files(t.export_files)
-        .join(counts, "file_id", "left")
-        .withColumn("record_count", F.coalesce("record_count", F.lit(0)).cast("long"))
-    )
+    def build() -> DataFrame:
+        counts = files_with_records(t.export_records)
+        return (
+            supported_files(t.export_files)
+            .join(counts, "file_id", "left")
+            .withColumn("record_count", F.coalesce("record_count", F.lit(0)).cast("long"))
+        )
+
+    return derive(t, "catalog", build, materialize=True)
 
 
 def source_catalog(t: Tables) -> DataFrame:

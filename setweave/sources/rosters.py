@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setweave.functions.text import EDGE, clean_cells, clean_text, normalize_account
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 LINE_BREAK = r"\r\n|\n|\r"
 BOM = "\ufeff"
@@ -133,7 +133,8 @@ def parse_rosters(rosters: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def roster_accounts(t: Tables) -> DataFrame:
-    return parse_rosters(t.rosters)[0]
+    """Parsed roster accounts, derived once per run and stored."""
+    return derive(t, "roster_accounts", lambda: parse_rosters(t.rosters)[0], materialize=True)
 
 
 def ingest_rosters(t: Tables) -> DataFrame:
@@ -143,7 +144,7 @@ def ingest_rosters(t: Tables) -> DataFrame:
 
 
 def rejected_rosters(t: Tables) -> DataFrame:
-    return parse_rosters(t.rosters)[1]
+    return derive(t, "rejected_rosters", lambda: parse_rosters(t.rosters)[1])
 
 
 def roster_sets(accounts: DataFrame) -> DataFrame:

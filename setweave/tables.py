@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setweave.session import apply_sql_conf
+from setweave.session import apply_sql_conf, ensure_checkpoint_dir, scratch_dir
 
 TABLE_NAMES = ("batches", "export_files", "export_records", "rosters")
 
@@ -25,6 +27,33 @@ class Tables:
     export_files: DataFrame
     export_records: DataFrame
     rosters: DataFrame
+    derived: dict = field(default_factory=dict, compare=False, repr=False)
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex, compare=False)
+
+
+def derive(t: Tables, name: str, build: Callable[[], DataFrame], materialize: bool = False) -> DataFrame:
+    """A table derived from ``t``, built once per run and shared by every job that needs it.
+
+    Many jobs start from the same intermediate tables (the classified file
+    list, file headers, parsed rosters, cleaned data records). Building each
+    once keeps one copy of its plan; with ``materialize`` it is also written
+    as Parquet below the session's shared checkpoint folder and read back.
+    That cuts the lineage in one pass over the data: later jobs scan the
+    stored rows (with column pruning and filter pushdown) instead of
+    re-reading and re-cleaning the sources, and a lost executor costs a
+    re-read of stored rows rather than the whole derivation. Materialize
+    per-file and per-roster tables (small next to the records) and tables
+    that several later steps read.
+    """
+    if name not in t.derived:
+        df = build()
+        if materialize:
+            spark = df.sparkSession
+            path = f"{scratch_dir(spark, 'derived')}/{t.run_id}/{name}"
+            df.write.mode("overwrite").parquet(path)
+            df = spark.read.parquet(path)
+        t.derived[name] = df
+    return t.derived[name]
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:
@@ -34,6 +63,7 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     with them whichever session it is given.
     """
     apply_sql_conf(spark)
+    ensure_checkpoint_dir(spark)
     root = root.rstrip("/")
     frames = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in TABLE_NAMES}
     return Tables(**frames)
