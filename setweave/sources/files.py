@@ -10,18 +10,30 @@ retries never leave duplicates.
 from __future__ import annotations
 
 import re
+from urllib.parse import urlsplit
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
+
+# URI schemes whose paths start with the bucket name.
+OBJECT_STORES = ("s3", "s3a", "gs", "gcs")
 
 
 def _file_system(path: str):
+    """(file system, path within it) for a local path or a URI; names may hold spaces."""
     from pyarrow import fs
 
-    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return fs.LocalFileSystem(), path
+    parts = urlsplit(path)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem(), parts.path
+    filesystem, _ = fs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}/")
+    if parts.scheme in OBJECT_STORES:
+        return filesystem, parts.netloc + parts.path
+    return filesystem, parts.path
 
 
 def _write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,9 +45,14 @@ def _write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with filesystem.open_output_stream(local) as out:
                 out.write(bytes(content))
             sizes.append(len(content))
-        yield pd.DataFrame({"path": batch["path"], "bytes": sizes})
+        yield batch.drop(columns=["content"]).assign(bytes=sizes)
 
 
 def store_files(files: DataFrame) -> DataFrame:
-    """Write every (path, content) row to its path; returns (path, bytes) when evaluated."""
-    return files.select("path", "content").mapInPandas(_write, "path string, bytes long")
+    """Write every (path, content) row to its path when evaluated.
+
+    Other columns pass through; ``content`` is replaced by its size ``bytes``.
+    """
+    fields = [f for f in files.schema.fields if f.name != "content"]
+    schema = StructType([*fields, StructField("bytes", LongType())])
+    return files.mapInPandas(_write, schema)
