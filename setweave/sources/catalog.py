@@ -12,6 +12,34 @@ SUPPORTED_EXTENSIONS = ("csv", "xlsx", "xlsm", "xls")
 SPREADSHEET_EXTENSIONS = ("xlsx", "xlsm", "xls")
 RECENT_FILES_SHOWN = 8
 
+# Reference SQL (DuckDB) over the tables registered under their names, stating
+# what the catalog jobs return; the tests compare the jobs with it.
+SOURCE_CATALOG_SQL = """
+SELECT f.file_id, f.batch_id, b.report_day, f.path, f.file_name,
+       lower(regexp_extract(f.file_name, '\\.([^./]*)$', 1)) AS extension, f.modified_at
+FROM export_files f LEFT JOIN batches b USING (batch_id)
+WHERE lower(regexp_extract(f.file_name, '\\.([^./]*)$', 1)) IN ('csv', 'xlsx', 'xlsm', 'xls')
+"""
+
+RECENT_FILES_SQL = """
+SELECT batch_id, rank, file_id, file_name,
+       strftime(modified_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS modified
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY modified_at DESC, file_name DESC) AS rank
+    FROM export_files
+    WHERE lower(regexp_extract(file_name, '\\.([^./]*)$', 1)) IN ('csv', 'xlsx', 'xlsm', 'xls')
+)
+WHERE rank <= 8
+"""
+
+UNREADABLE_SOURCES_SQL = """
+SELECT f.file_id, f.batch_id, f.file_name,
+       CASE WHEN f.ext = 'xls' THEN 'legacy' WHEN starts_with(f.file_name, '~$') THEN 'lock' ELSE 'empty' END AS reason
+FROM (SELECT *, lower(regexp_extract(file_name, '\\.([^./]*)$', 1)) AS ext FROM export_files) f
+WHERE f.ext IN ('xlsx', 'xlsm', 'xls')
+  AND NOT EXISTS (SELECT 1 FROM export_records r WHERE r.file_id = f.file_id)
+"""
+
 
 def extension(file_name) -> F.Column:
     """Lower-cased extension without the dot ('' when the name has none)."""
