@@ -52,3 +52,21 @@ def test_cleaning_counts_and_audit(spark):
     assert stats == {ids["onduty"]: (1, 14), ids["productivity"]: (0, 8), ids["ur"]: (0, 20), ids["accuracy"]: (0, 6)}
     audit = [(r.source_file, r.row, r.column) for r in capped_audit_sample(t).collect()]
     assert audit == [("data-1_1.csv", 5, 1)]
+
+
+def test_summary_rows_by_their_exported_spelling(spark):
+    from setweave.operators.feeds import drop_summary_rows, load_feed_tables
+
+    b = BatchBuilder()
+    ids = golden_batch(b)
+    t0 = b.tables(spark)
+    ur = [r for r in b.records if r[0] == ids["ur"]]
+    # a second summary row spelled with a trailing blank, and one in lower case
+    b.records.append((ids["ur"], len(ur) + 1, ["Sum ", "", "1", "1", "1"]))
+    b.records.append((ids["ur"], len(ur) + 2, ["sum", "", "1", "1", "1"]))
+    t = b.tables(spark)
+    loaded = sorted(r.record_no for r in load_feed_tables(t).where(f"file_id = {ids['ur']}").collect())
+    assert loaded == [3, 4, 5, 6]
+    kept = sorted(r.record_no for r in drop_summary_rows(t).where(f"file_id = {ids['ur']}").collect())
+    assert kept == [3, 4, 6]
+    assert load_feed_tables(t0).where(f"file_id = {ids['ur']}").count() == 2

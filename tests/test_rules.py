@@ -45,6 +45,9 @@ def test_preview_reads_twenty_records_only(spark):
         (["Main"], ["Main_2"]),
         (["x" * 31, "x" * 31], ["x" * 31, "x" * 29 + "_2"]),
         (["B", "B", "B", "B_2"], ["B", "B_2", "B_3", "B_2_2"]),
+        # the cut base loses its trailing blanks before the suffix goes on
+        (["a" + " " * 29 + "b", "a" + " " * 29 + "b"], ["a" + " " * 29 + "b", "a_2"]),
+        (["  ", "  "], ["  ", "Set_2"]),
     ],
 )
 def test_unique_labels(spark, names, expected):
