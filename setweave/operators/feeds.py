@@ -17,7 +17,7 @@ from setweave.functions.text import clean_cells, normalize_account
 from setweave.operators.classify import classified_files
 from setweave.operators.headers import file_headers, with_key_columns
 from setweave.operators.selection import select_batch_feeds
-from setweave.tables import Tables, derive, read_tables
+from setweave.tables import Tables, broadcast_if_small, derive, read_tables
 
 # Cell texts read as missing values, as spreadsheet readers do by default.
 NA_TOKENS = (
@@ -61,10 +61,11 @@ def cell(cells: Column, pos: Column) -> Column:
 def data_records_of(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Cleaned data records of the files in ``headers``, with the header columns attached.
 
-    The file-level side is one row per file; adaptive execution broadcasts it
-    when its measured size allows and shuffles both sides otherwise. Records
-    are joined first and cleaned after, so only records of these files pass
-    through cleaning.
+    The file-level side is one row per file; callers mark it for broadcast
+    when its stored size proves it small, and otherwise both sides shuffle by
+    file (adaptive execution may still broadcast it from the measured shuffle
+    size). Records are joined first and cleaned after, so only records of
+    these files pass through cleaning.
     """
     recs = records.select("file_id", "record_no", "cells")
     joined = recs.join(headers, "file_id", "inner").where(F.col("record_no") > F.col("header_no"))
@@ -89,7 +90,7 @@ def chosen_data(t: Tables) -> DataFrame:
     Every report step reads these rows; storing them means the sources are
     scanned and cleaned once however many steps follow.
     """
-    return derive(t, "chosen_data", lambda: data_records_of(chosen_headers(t), t.export_records), materialize=True)
+    return derive(t, "chosen_data", lambda: data_records_of(broadcast_if_small(t, "headers", chosen_headers(t), t.export_records), t.export_records), materialize=True)
 
 
 def feed_rows_of(data: DataFrame) -> DataFrame:
@@ -139,7 +140,7 @@ def feed_warnings(t: Tables) -> DataFrame:
 def drop_summary_rows(t: Tables) -> DataFrame:
     """Kept data records of every UR file, with its cleaned Date cell (null if empty or absent)."""
     headers = with_key_columns(file_headers(t).where(F.col("feed") == "ur"))
-    data = data_records_of(headers, t.export_records)
+    data = data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records)
     date = cell(F.col("cells"), F.col("date_col"))
     kept = data.where(~date.eqNullSafe(SUMMARY_DATE))
     return kept.select("file_id", "record_no", F.when(date != "", date).alias("date"))
@@ -212,7 +213,7 @@ def inferred_types_of(values: DataFrame, columns: DataFrame) -> DataFrame:
 def infer_types(t: Tables) -> DataFrame:
     """One type per column of every classified file, before any summary row is removed."""
     headers = file_headers(t)
-    values = column_values(data_records_of(headers, t.export_records))
+    values = column_values(data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records))
     return inferred_types_of(values, header_columns(headers))
 
 
@@ -247,7 +248,7 @@ def na_token_profile(t: Tables) -> DataFrame:
     """How often each NA token stands in each column of the chosen files of each feed."""
     chosen = select_batch_feeds(t).select("file_id")
     headers = file_headers(t).join(chosen, "file_id", "inner")
-    values = column_values(data_records_of(headers, t.export_records))
+    values = column_values(data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records))
     return (
         values.where(F.col("value").isin(*NA_TOKENS))
         .groupBy("feed", F.col("name").alias("column"), F.col("value").alias("token"))

@@ -20,7 +20,7 @@ from setweave.functions.text import WS
 from setweave.operators.feeds import feed_rows
 from setweave.operators.selection import batch_completeness
 from setweave.sources.rosters import chosen_rosters, roster_accounts
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 
 def listed_keys(accounts: DataFrame) -> DataFrame:
@@ -38,8 +38,12 @@ def roster_distinct(t: Tables) -> DataFrame:
 
 def report_roster_accounts(t: Tables) -> DataFrame:
     """Account rows of the roster each batch reports with: its latest accepted roster."""
-    accounts = roster_accounts(t)
-    return accounts.join(chosen_rosters(accounts), ["batch_id", "roster_id"], "left_semi")
+
+    def build() -> DataFrame:
+        accounts = roster_accounts(t)
+        return accounts.join(chosen_rosters(accounts), ["batch_id", "roster_id"], "left_semi")
+
+    return derive(t, "chosen_roster_accounts", build, materialize=True)
 
 
 def membership_of(accounts: DataFrame) -> DataFrame:

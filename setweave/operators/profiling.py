@@ -10,7 +10,7 @@ from setweave.operators.feeds import SUMMARY_DATE, cell, data_records_of, feed_r
 from setweave.operators.headers import file_headers, header_record_no, with_key_columns
 from setweave.operators.membership import matched_rows_of, membership
 from setweave.operators.selection import select_batch_feeds
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, broadcast_if_small, read_tables
 
 # Relative error of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -46,7 +46,7 @@ def ur_late_rows(t: Tables) -> DataFrame:
     chosen = select_batch_feeds(t).where(F.col("feed") == "ur").select("file_id")
     headers = with_key_columns(file_headers(t)).join(chosen, "file_id", "left_semi")
     headers = headers.where(F.col("date_col").isNotNull())
-    data = data_records_of(headers, t.export_records)
+    data = data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records)
     date = cell(F.col("cells"), F.col("date_col"))
     kept = data.where(~date.eqNullSafe(SUMMARY_DATE)).select(
         "file_id", "batch_id", F.when(date != "", date).alias("date")
@@ -87,7 +87,7 @@ def data_row_counts(t: Tables) -> DataFrame:
     """(batch_id, feed, file_id, n) for every chosen file; n counts its data records."""
     chosen = select_batch_feeds(t).select("batch_id", "feed", "file_id")
     headers = file_headers(t).join(chosen.select("file_id"), "file_id", "left_semi")
-    counts = data_records_of(headers, t.export_records).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     return chosen.join(counts, "file_id", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
 
 

@@ -18,7 +18,7 @@ from setweave.operators.membership import fanout_of, membership_of, report_roste
 from setweave.operators.selection import batch_completeness
 from setweave.plans.staging import staging_status
 from setweave.sources.rosters import chosen_rosters, roster_accounts, roster_sets
-from setweave.tables import Tables, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 REPORT_COLUMNS = (
     "batch_id",
@@ -34,7 +34,11 @@ REPORT_COLUMNS = (
 
 
 def report_status(t: Tables) -> DataFrame:
-    """(batch_id, reported, reason) for every batch."""
+    """(batch_id, reported, reason) for every batch; one small row per batch, stored once per run."""
+    return derive(t, "report_status", lambda: _report_status(t), materialize=True)
+
+
+def _report_status(t: Tables) -> DataFrame:
     complete = batch_completeness(t).select("batch_id", "complete", "missing")
     staged = staging_status(t).select("batch_id", "accepted", F.col("reason").alias("stage_reason"))
     rostered = chosen_rosters(roster_accounts(t)).select("batch_id", F.lit(True).alias("has_roster"))
@@ -60,7 +64,12 @@ def report_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     """(feed rows, roster accounts) restricted to reported batches."""
     batches = reported_batches(t)
     rows = feed_rows(t).join(batches, "batch_id", "left_semi")
-    accounts = report_roster_accounts(t).join(batches, "batch_id", "left_semi")
+    accounts = derive(
+        t,
+        "report_accounts",
+        lambda: report_roster_accounts(t).join(batches, "batch_id", "left_semi"),
+        materialize=True,
+    )
     return rows, accounts
 
 

@@ -52,10 +52,23 @@ def rejected_batches(t: Tables) -> DataFrame:
     return staging_status(t).where(~F.col("accepted")).select("batch_id", "reason")
 
 
+def accepted_records(t: Tables) -> DataFrame:
+    """Records of supported files of accepted batches with raw ``cells`` and ``cleaned``.
+
+    Cleaned once and stored once per run; the stage, the cleaning summary and
+    the trim audit all read this table.
+    """
+
+    def build() -> DataFrame:
+        records = supported_records(t).join(accepted_batches(t), "batch_id", "left_semi")
+        return records.withColumn("cleaned", clean_cells("cells"))
+
+    return derive(t, "accepted_records", build, materialize=True)
+
+
 def stage_cleaned_sources(t: Tables) -> DataFrame:
     """(batch_id, file_id, record_no, cells) with every cell cleaned, for accepted batches."""
-    records = supported_records(t).join(accepted_batches(t), "batch_id", "left_semi")
-    return records.select("batch_id", "file_id", "record_no", clean_cells("cells").alias("cells"))
+    return accepted_records(t).select("batch_id", "file_id", "record_no", F.col("cleaned").alias("cells"))
 
 
 def write_stage(stage: DataFrame, path: str) -> None:
@@ -72,7 +85,7 @@ def write_stage(stage: DataFrame, path: str) -> None:
 
 def stage_outputs(t: Tables) -> dict[str, DataFrame]:
     """All outputs of staging: cleaned grids, per-file summary, trim audit, rejected batches."""
-    records = supported_records(t).join(accepted_batches(t), "batch_id", "left_semi")
+    records = accepted_records(t)
     return {
         "stage": stage_cleaned_sources(t),
         "summary": clean_stats_of(records),
@@ -96,5 +109,6 @@ def write_stage_outputs(t: Tables, root: str) -> dict[str, str]:
 
 def stage_cleaned_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the stage and its audits to the shared scratch folder and reads the stage back."""
-    paths = write_stage_outputs(read_tables(spark, root), scratch_dir(spark, "stage"))
+    t = read_tables(spark, root)
+    paths = write_stage_outputs(t, f"{scratch_dir(spark, 'stage')}/{t.run_id}")
     return spark.read.parquet(paths["stage"]).select("batch_id", "file_id", "record_no", "cells")

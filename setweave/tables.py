@@ -7,6 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from setweave.session import apply_sql_conf, ensure_checkpoint_dir, scratch_dir
 
@@ -28,6 +29,7 @@ class Tables:
     export_records: DataFrame
     rosters: DataFrame
     derived: dict = field(default_factory=dict, compare=False, repr=False)
+    stored_paths: dict = field(default_factory=dict, compare=False, repr=False)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex, compare=False)
 
 
@@ -51,11 +53,42 @@ def derive(t: Tables, name: str, build: Callable[[], DataFrame], materialize: bo
             spark = df.sparkSession
             path = f"{scratch_dir(spark, 'derived')}/{t.run_id}/{name}"
             df.write.mode("overwrite").parquet(path)
+            t.stored_paths[name] = path
             df = spark.read.parquet(path)
         t.derived[name] = df
     return t.derived[name]
 
 
+# Decoded rows of the derived tables (arrays of short strings) take several
+# times their compressed Parquet size; a side is broadcast only if this many
+# times its stored size stays below the broadcast limit.
+DECODED_PER_STORED_BYTE = 10
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(t: Tables, name: str, df: DataFrame, big: DataFrame | None = None) -> DataFrame:
+    """``df`` (derived from the stored table ``name``) marked for broadcast when its size is proven small.
+
+    The bound is the stored size measured when the table was written. Larger
+    tables are left to the planner, which shuffles both sides by the join
+    key (and, with adaptive execution, splits skewed keys). When ``big``, the
+    other side, is read in fewer splits than the cluster has cores, the
+    shuffle is kept too: it is what spreads the work over all cores.
+    """
+    path = t.stored_paths.get(name)
+    if path is None:
+        return df
+    if big is not None:
+        cores = big.sparkSession.sparkContext.defaultParallelism
+        if big.rdd.getNumPartitions() < cores:
+            return df
+    files = df.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    size = files.agg(F.sum("length")).first()[0] or 0
+    if size * DECODED_PER_STORED_BYTE > BROADCAST_LIMIT_BYTES:
+        return df
+    return F.broadcast(df)
+
+
 def read_tables(spark: SparkSession, root: str) -> Tables:
     """Read the four Parquet tables ``<root>/<name>.parquet``.
 
