@@ -159,6 +159,30 @@ def chosen_rosters(accounts: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for report_date_check; WS spells out Unicode
+# White_Space plus U+001C-U+001F.
+REPORT_DATE_CHECK_SQL = """
+WITH split AS (
+    SELECT roster_id, batch_id,
+           regexp_split_to_array(regexp_replace(body, '^\\x{feff}', ''), '\\r\\n|\\n|\\r') AS lines
+    FROM rosters
+),
+lines AS (
+    SELECT roster_id, batch_id, n, regexp_replace(lines[n], '^WS+|WS+$', '', 'g') AS line
+    FROM (SELECT *, generate_subscripts(lines, 1) AS n FROM split)
+),
+first AS (
+    SELECT roster_id, batch_id, arg_min(line, n) AS report_date
+    FROM lines WHERE line <> '' GROUP BY roster_id, batch_id
+)
+SELECT roster_id, batch_id, report_date,
+       length(report_date) = 10 AND substr(report_date, 3, 1) = '-' AND substr(report_date, 6, 1) = '-' AS shape_ok,
+       CASE WHEN regexp_matches(report_date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+            THEN try_strptime(report_date, '%m-%d-%Y')::DATE END AS parsed
+FROM first
+""".replace("WS", "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]")
+
+
 def ingest_rosters_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest_rosters(read_tables(spark, root))
 
