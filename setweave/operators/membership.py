@@ -70,8 +70,13 @@ def account_semi_join(t: Tables) -> DataFrame:
     return rows.select("file_id", "record_no", "batch_id", "feed", "account")
 
 
-def fanout_of(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per feed row and set listing its key."""
+def fanout_of(rows: DataFrame, members: DataFrame, broadcast_members: bool = False) -> DataFrame:
+    """One row per feed row and set listing its key.
+
+    With ``broadcast_members`` (set by callers that proved the membership
+    small) the feed rows are matched where they lie, without a shuffle.
+    """
+    members = F.broadcast(members) if broadcast_members else members
     return rows.where(F.col("account_key") != "").join(members, ["batch_id", "account_key"], "inner")
 
 

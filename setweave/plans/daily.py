@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from setweave.operators.align import row_positions_of, set_offsets, stack_sets, zip_positions
 from setweave.operators.classify import FEEDS
-from setweave.operators.feeds import feed_rows
+from setweave.operators.feeds import chosen_data, feed_rows
 from setweave.operators.membership import fanout_of, membership_of, report_roster_accounts
 from setweave.operators.selection import batch_completeness
 from setweave.plans.staging import staging_status
 from setweave.sources.rosters import chosen_rosters, roster_accounts, roster_sets
-from setweave.tables import Tables, derive, read_tables
+from setweave.tables import Tables, derive, proven_small, read_tables
 
 REPORT_COLUMNS = (
     "batch_id",
@@ -73,9 +73,12 @@ def report_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     return rows, accounts
 
 
-def report_lines(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The report from feed rows and the roster accounts of their batches."""
-    fanout = fanout_of(rows, membership_of(accounts))
+def report_lines(rows: DataFrame, accounts: DataFrame, small_roster: bool = False) -> DataFrame:
+    """The report from feed rows and the roster accounts of their batches.
+
+    ``small_roster`` says the accounts are proven small enough to broadcast.
+    """
+    fanout = fanout_of(rows, membership_of(accounts), small_roster)
     stacked = stack_sets(zip_positions(row_positions_of(fanout)))
     names = roster_sets(accounts).select("batch_id", "set_ord", "set_name")
     return stacked.join(names, ["batch_id", "set_ord"], "left").select(*REPORT_COLUMNS)
@@ -83,7 +86,7 @@ def report_lines(rows: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def daily_set_report(t: Tables) -> DataFrame:
     rows, accounts = report_inputs(t)
-    return report_lines(rows, accounts)
+    return report_lines(rows, accounts, proven_small(t, "report_accounts", chosen_data(t)))
 
 
 def set_feed_counts_of(rows: DataFrame, accounts: DataFrame) -> DataFrame:
