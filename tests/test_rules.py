@@ -85,7 +85,7 @@ def roster_rows(spark, body):
 
 
 def test_roster_parsing(spark):
-    body = "﻿\r\n 04-01-2026 \r\nTeam A\r\nA@x, b@x,\r\n\r\n\r\nLonely\r\n\r\nB\r\nc@x\r\nd@x\r\n \r\nC\r\n ,  ,\r\n"
+    body = "\ufeff\r\n 04-01-2026 \r\nTeam A\r\nA@x, b@x,\r\n\r\n\r\nLonely\r\n\r\nB\r\nc@x\r\nd@x\r\n \r\nC\r\n ,  ,\r\n"
     accounts, rejected = roster_rows(spark, body)
     got = [(r.set_ord, r.set_name, r.acct_ord, r.account, r.account_key) for r in accounts]
     assert got == [

@@ -9,22 +9,22 @@ from setweave.functions.text import clean_cells, clean_text, leading_whitespace_
 
 # Cleaning cases: (input, expected).
 CASES = [
-    ("﻿  a ", "a"),
-    ("a  b", "a b"),
+    ("\ufeff  a ", "a"),
+    ("a\u00a0\u00a0b", "a b"),
     ("Ａﬁ²", "Afi2"),
-    ("a​b", "ab"),
-    ("a ​ b", "a b"),
+    ("a\u200bb", "ab"),
+    ("a \u200b b", "a b"),
     ("a\r\nb", "a\nb"),
     ("a\tb", "a\tb"),
     ("a \tb", "a b"),
     ("\n a\u0085", "a"),
-    ("­a", "­a"),
+    ("\u00ada", "\u00ada"),
     ("é", "é"),
-    ("e​́", "é"),
-    ("​", ""),
-    ("　x　", "x"),
+    ("e\u200b́", "é"),
+    ("\u200b", ""),
+    ("\u3000x\u3000", "x"),
     ("\x1cx\x1f", "x"),
-    ("⁦x", "⁦x"),
+    ("\u2066x", "\u2066x"),
     (None, None),
 ]
 
@@ -44,7 +44,7 @@ def python_clean(value):
             or 0x202A <= ord(ch) <= 0x202E
             or ord(ch) in (0x2060, 0xFEFF)
         )
-    ).replace(" ", " ")
+    ).replace("\u00a0", " ")
     text = unicodedata.normalize("NFKC", deleted).strip()
     out, run = [], 0
     for ch in text:
@@ -79,7 +79,7 @@ def test_clean_cells_matches_scalar(spark):
 
 
 text_chars = st.sampled_from(
-    list("ab \t\n\r") + [" ", "​", "﻿", "́", "Ａ", "　", " ", "\x1c", "­", "ﬁ", "⁦", "é"]
+    list("ab \t\n\r") + ["\u00a0", "\u200b", "\ufeff", "́", "Ａ", "\u3000", " ", "\x1c", "\u00ad", "ﬁ", "\u2066", "é"]
 )
 
 
@@ -95,19 +95,19 @@ def test_clean_matches_python_and_is_idempotent(spark, values):
 
 def test_normalize_account(spark):
     rows = [
-        (" ANN@Example.com ",),
-        ("﻿bob@x",),
-        ("a​@x ",),
+        (" ANN@Example.com\u00a0",),
+        ("\ufeffbob@x",),
+        ("a\u200b@x ",),
         (None,),
-        ("\tCy@X　",),
+        ("\tCy@X\u3000",),
     ]
     df = spark.createDataFrame(rows, "v string")
     got = [r.k for r in df.select(normalize_account(F.col("v")).alias("k")).collect()]
-    assert got == ["ann@example.com", "﻿bob@x", "a​@x", "", "cy@x"]
+    assert got == ["ann@example.com", "\ufeffbob@x", "a\u200b@x", "", "cy@x"]
 
 
 @pytest.mark.parametrize(
-    "value, count", [("  a", 2), ("\ta", 1), (" a", 1), ("﻿a", 0), ("­a", 0), ("\x1c a", 2)]
+    "value, count", [("  a", 2), ("\ta", 1), ("\u00a0a", 1), ("\ufeffa", 0), ("\u00ada", 0), ("\x1c a", 2)]
 )
 def test_leading_whitespace_count(spark, value, count):
     df = spark.createDataFrame([(value,)], "v string")
