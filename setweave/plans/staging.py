@@ -107,8 +107,24 @@ def write_stage_outputs(t: Tables, root: str) -> dict[str, str]:
     return paths
 
 
+# Stored schemas of the staging outputs. A partitioned output of a run with
+# no rows holds no data file, so readers give the schema themselves and an
+# empty audit reads back as an empty table.
+OUTPUT_SCHEMAS = {
+    "stage": "file_id long, record_no long, cells array<string>, batch_id long",
+    "summary": "file_id long, source_file string, cells_total long, cells_changed long, batch_id long",
+    "trim_audit": "source_file string, row long, column long, original_preview string, cleaned_preview string, batch_id long",
+    "rejected": "batch_id long, reason string",
+}
+
+
+def read_stage_output(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
+    """One stored staging output, empty (with its schema) when the run stored no rows."""
+    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(paths[name])
+
+
 def stage_cleaned_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the stage and its audits to the shared scratch folder and reads the stage back."""
     t = read_tables(spark, root)
     paths = write_stage_outputs(t, f"{scratch_dir(spark, 'stage')}/{t.run_id}")
-    return spark.read.parquet(paths["stage"]).select("batch_id", "file_id", "record_no", "cells")
+    return read_stage_output(spark, paths, "stage").select("batch_id", "file_id", "record_no", "cells")

@@ -58,3 +58,24 @@ def test_workbook_banner(spark):
     assert sheet[0][0] == "Timezone: UTC+08:00"
     assert sheet[1][0] == "Report of the day"
     assert sheet[3][0] == "邮箱/Email"
+
+
+def test_empty_audits_are_stored_and_read_back(spark):
+    from setweave.plans.sheets import write_character_audit
+    from setweave.plans.staging import read_stage_output, write_stage_outputs
+
+    b = BatchBuilder()
+    ids = golden_batch(b)
+    # the one dirty cell of the batch, cleaned by hand, so no cell changes
+    b.records = [(f, n, [c.replace("\u00a0Bob", "bob") for c in cells]) for f, n, cells in b.records]
+    t = b.tables(spark)
+    root = tempfile.mkdtemp(prefix="audits-test-")
+    paths = write_stage_outputs(t, root)
+    audit = read_stage_output(spark, paths, "trim_audit")
+    assert audit.count() == 0
+    assert "original_preview" in audit.columns
+    assert read_stage_output(spark, paths, "stage").count() == sum(1 for r in b.records)
+    assert {r.file_id for r in read_stage_output(spark, paths, "summary").collect()} == set(ids.values())
+    write_character_audit(t, f"{root}/character_audit")
+    stored = spark.read.parquet(f"{root}/character_audit")
+    assert stored.count() == 0 and "first_char_code" in stored.columns
