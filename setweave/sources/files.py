@@ -56,3 +56,9 @@ def store_files(files: DataFrame) -> DataFrame:
     fields = [f for f in files.schema.fields if f.name != "content"]
     schema = StructType([*fields, StructField("bytes", LongType())])
     return files.mapInPandas(_write, schema)
+
+
+def delete_folder(path: str) -> None:
+    """Delete a folder this library created (from the driver)."""
+    filesystem, local = _file_system(path)
+    filesystem.delete_dir(local)

@@ -59,6 +59,22 @@ def derive(t: Tables, name: str, build: Callable[[], DataFrame], materialize: bo
     return t.derived[name]
 
 
+def release_derived(t: Tables) -> None:
+    """Remove the folder of tables this run derived and stored; call it once its results are written.
+
+    Only the run's own folder below the checkpoint folder is removed, never
+    an input or output path. DataFrames built from ``t`` cannot be used after.
+    """
+    if not t.stored_paths:
+        return
+    from setweave.sources.files import delete_folder
+
+    spark = t.batches.sparkSession
+    delete_folder(f"{scratch_dir(spark, 'derived')}/{t.run_id}")
+    t.derived.clear()
+    t.stored_paths.clear()
+
+
 # Decoded rows of the derived tables (arrays of short strings) take several
 # times their compressed Parquet size; a side is broadcast only if this many
 # times its stored size stays below the broadcast limit.

@@ -79,3 +79,21 @@ def test_empty_audits_are_stored_and_read_back(spark):
     write_character_audit(t, f"{root}/character_audit")
     stored = spark.read.parquet(f"{root}/character_audit")
     assert stored.count() == 0 and "first_char_code" in stored.columns
+
+
+def test_release_removes_only_the_runs_derived_tables(spark):
+    from setweave.operators.classify import classify_feed
+    from setweave.tables import release_derived
+
+    b = BatchBuilder()
+    golden_batch(b)
+    t = b.tables(spark)
+    assert classify_feed(t).count() == 4
+    folders = {p.rsplit("/", 1)[0] for p in t.stored_paths.values()}
+    assert len(folders) == 1
+    folder = folders.pop()
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    assert os.path.isdir(local)
+    release_derived(t)
+    assert not os.path.exists(local)
+    assert os.path.isdir(os.path.dirname(local))
