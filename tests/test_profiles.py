@@ -40,3 +40,22 @@ def test_frequent_accounts_hold_every_heavy_key(spark, data_dir):
     for key, r in got.items():
         assert abs(r.rows - counts[key]) <= 0.001 * total
         assert abs(r.share - r.rows / total) < 1e-9
+
+
+def test_file_size_quantiles_near_exact_ranks(spark, data_dir):
+    from setweave.operators.profiling import data_row_counts, file_size_quantiles
+
+    t = read_tables(spark, os.path.join(data_dir, "sf0.01"))
+    sizes = {}
+    for r in data_row_counts(t).collect():
+        sizes.setdefault(r.feed, []).append(r.n)
+    for r in file_size_quantiles(t).collect():
+        ns = sorted(sizes[r.feed])
+        assert r.files == len(ns)
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            # ranks the estimate may take, against the exact rank of q
+            below = sum(n < value for n in ns)
+            at_most = sum(n <= value for n in ns)
+            target = q * len(ns)
+            slack = max(0.01 * len(ns), 1)
+            assert below - slack <= target <= at_most + slack
