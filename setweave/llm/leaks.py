@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,6 +175,18 @@ def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield block
 
 
+def searcher(index: Broadcast) -> Callable[[str], Column]:
+    """A column function that searches texts for the pieces of a shared index."""
+
+    @F.arrow_udf(LEAKS)
+    def search(text: pa.Array) -> pa.Array:
+        rows = [[dict(zip(("item_id", "start", "end", "edits"), x)) for x in row] for row in index.value.search(text)]
+        kind = pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])
+        return pa.array(rows, pa.list_(kind))
+
+    return search
+
+
 def leaks(benchmark: DataFrame) -> Column:
     """The passages of ``benchmark`` in column text: item_id, start and end (in characters, to within the edits) and edits.
 
@@ -187,14 +200,7 @@ def leaks(benchmark: DataFrame) -> Column:
     found = F.array().cast(LEAKS)
     for block in benchmark_blocks(benchmark):
         index = benchmark.sparkSession.sparkContext.broadcast(PassageIndex(block))
-
-        @F.arrow_udf(LEAKS)
-        def search(text: pa.Array, index=index) -> pa.Array:
-            rows = [[dict(zip(("item_id", "start", "end", "edits"), x)) for x in row] for row in index.value.search(text)]
-            kind = pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])
-            return pa.array(rows, pa.list_(kind))
-
-        found = F.concat(found, search("text"))
+        found = F.concat(found, searcher(index)("text"))
     return found
 
 
