@@ -89,7 +89,7 @@ def read_records(stream: io.RawIOBase) -> Iterator[Record]:
 
 
 def mark_revisits(pages: DataFrame, smallest: int = 0) -> DataFrame:
-    """Add refers_to: the smallest page_id with an equal payload, for pages other than that one.
+    """page_id and refers_to, the smallest page_id with an equal payload, of pages other than that one.
 
     Payloads are compared by SHA-256 and length, and only those keys are
     shuffled. Payloads below ``smallest`` bytes never refer to another.
@@ -98,8 +98,7 @@ def mark_revisits(pages: DataFrame, smallest: int = 0) -> DataFrame:
     keys = pages.select("page_id", F.unhex(F.sha2(payload, 256)).alias("key"), F.octet_length(payload).alias("size"))
     keys = keys.where(F.col("size") >= smallest)
     first = keys.groupBy("key", "size").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    repeats = keys.join(first, ["key", "size"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(repeats, "page_id", "left")
+    return keys.join(first, ["key", "size"]).where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, smallest: int = 0) -> DataFrame:
@@ -119,13 +118,16 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, base = _file_system(folder)
         system.create_dir(base, recursive=True)
-        attempt, out, files = uuid.uuid4().hex, None, []
+        attempt, out, files, mark = uuid.uuid4().hex, None, [], (None, None)
         for batch in batches:
             for page_id, url, html, refers_to in zip(batch.page_id, batch.url, batch.html, batch.refers_to):
+                if not pd.isna(refers_to):
+                    mark = page_id, int(refers_to)
+                    continue
                 if out is None:
                     name = f"pages-{page_id:020d}-{attempt}.warc.gz"
                     out, row = system.open_output_stream(f"{base}/{name}", compression=None), [f"{folder}/{name}", 0, 0, page_id, page_id]
-                record = build_record(page_id, url, (html or "").encode(), None if pd.isna(refers_to) else int(refers_to))
+                record = build_record(page_id, url, (html or "").encode(), mark[1] if mark[0] == page_id else None)
                 out.write(record)
                 row[1], row[2], row[4] = row[1] + 1, row[2] + len(record), page_id
                 if row[2] >= file_bytes:
@@ -138,8 +140,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         yield pd.DataFrame(files, columns=["path", "records", "bytes", "first_page", "last_page"])
 
     rows = pages.where(F.col("page_id").isNotNull()).select(F.col("page_id").cast("long"), "url", "html")
-    marked = mark_revisits(rows, smallest).withColumn("refers_to", F.col("refers_to").cast("string"))
-    laid = marked.repartitionByRange("page_id").sortWithinPartitions("page_id", "url", "html")
+    rows = rows.withColumn("refers_to", F.lit(None).cast("string"))
+    # The mark of a revisit comes as a row of its own before its page, so that pages are moved once only.
+    marks = mark_revisits(rows, smallest).select("page_id", F.lit(None).alias("url"), F.lit(None).alias("html"), F.col("refers_to").cast("string"))
+    laid = rows.unionAll(marks).repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last(), "url", "html")
     files = laid.mapInPandas(write, "path string, records long, bytes long, first_page long, last_page long")
     return stored(files, "archive-manifest")
 
@@ -175,8 +179,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
     schema = (
         "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to string, url string, payload binary"
     )
-    # One file a task: files are large, and reading is spread by file.
-    paths = manifest.select("path").repartition(F.col("path"))
+    # Files are large: one a task.
+    paths = manifest.select("path").repartition(max(1, manifest.count()))
     return paths.mapInPandas(read, schema).withColumn("refers_to", F.col("refers_to").cast("long"))
 
 
