@@ -27,8 +27,8 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def plausible(pairs: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) whose estimate from a_bits and b_bits is not too far below ``least``.
+def plausible(pairs: DataFrame, bits: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) whose estimate from their packed bits is not too far below ``least``.
 
     Six standard errors are allowed, so a pair at ``least`` is lost with a
     chance of one in a billion.
@@ -42,7 +42,8 @@ def plausible(pairs: DataFrame, least: float) -> DataFrame:
         rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, width) for x in (a, b)]
         return pa.array(estimated_similarity(*rows) >= floor)
 
-    return pairs.where(near("a_bits", "b_bits")).select("a", "b")
+    known = pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
+    return known.where(near("a_bits", "b_bits")).select("a", "b")
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame, k: int) -> DataFrame:
@@ -83,43 +84,43 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     minima sort out most pairs; all others are confirmed on whole sets.
 
     Shorter texts have one shingle of all their words. Texts that are null or
-    without words have none and are linked with nothing; ids must be unique and
-    not null. An empty table gives an empty result.
+    without words have none and are linked with nothing. Ids must not be null;
+    rows that repeat an id count as one document. An empty table gives an empty
+    result.
     """
     signed = stored(signatures(documents, k), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("a"))
-    members = signed.join(classes.select("a"), signed.doc_id == F.col("a"), "left_semi").select("doc_id", "bands", "bits")
-    buckets = members.select("doc_id", "bits", F.posexplode("bands").alias("band", "key"))
-    # Centres: the smallest id, and the smallest by other orders.
-    orders = [F.min(F.struct(F.xxhash64("doc_id", F.lit(i)) if i else F.lit(0).cast("long"), "doc_id", "bits")) for i in range(CENTRES)]
+    firsts = classes.select("set_key", F.col("a").alias("doc_id"))
+    members = signed.join(firsts, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bands", "bits")
+    bits = members.select("doc_id", "bits")
+    buckets = members.select("doc_id", F.posexplode("bands").alias("band", "key"))
+    # Each band has its own order, so that a member meets different centres in different bands.
+    orders = [F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(i)), "doc_id")) for i in range(CENTRES)]
     centres = (
         buckets.groupBy("band", "key")
         .agg(F.count("*").alias("n"), *(order.alias(f"c{i}") for i, order in enumerate(orders)))
         .where("n > 1")
-        .select("band", "key", F.array_distinct(F.array(*(F.struct(f"c{i}.doc_id", f"c{i}.bits") for i in range(CENTRES)))).alias("centres"))
+        .select("band", "key", F.array_distinct(F.array(*(f"c{i}.doc_id" for i in range(CENTRES)))).alias("centres"))
     )
     shared = stored(buckets.join(centres, ["band", "key"]), "buckets")
-    pair = lambda df: df.select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        F.when(F.col("a") < F.col("b"), F.col("a_bits")).otherwise(F.col("b_bits")).alias("a_bits"),
-        F.when(F.col("a") < F.col("b"), F.col("b_bits")).otherwise(F.col("a_bits")).alias("b_bits"),
-    )
-    starred = shared.select(F.col("doc_id").alias("a"), F.col("bits").alias("a_bits"), F.explode("centres").alias("c"))
-    starred = starred.select("a", "a_bits", F.col("c.doc_id").alias("b"), F.col("c.bits").alias("b_bits")).where("a <> b")
-    first = stored(plausible(pair(starred).dropDuplicates(["a", "b"]), percent / 100), "pairs")
+    starred = shared.select(F.col("doc_id").alias("x"), F.explode("centres").alias("y")).where("x <> y")
+    starred = starred.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    first = stored(plausible(starred, bits, percent / 100), "pairs")
     sets = stored(shingle_sets(documents, shared.select("doc_id").distinct(), k), "shingles")
     links = stored(confirm(first, sets, percent), "links")
     found = connected_components(links)
 
     # Buckets that still hold several components.
-    placed = shared.select("band", "key", "doc_id", "bits").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = shared.select("band", "key", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     several = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(several.select("band", "key"), ["band", "key"], "left_semi"), "open-buckets")
-    side = lambda n: placed.select("band", "key", F.col("doc_id").alias(n), F.col("bits").alias(f"{n}_bits"), F.col("component").alias(f"{n}_c"))
-    apart = side("a").join(side("b"), ["band", "key"]).where("a < b and a_c <> b_c").select("a", "b", "a_bits", "b_bits")
-    rest = plausible(apart.dropDuplicates(["a", "b"]), percent / 100).join(first, ["a", "b"], "left_anti")
+    placed = placed.join(several.select("band", "key"), ["band", "key"], "left_semi").join(members.select("doc_id", "bands"), "doc_id")
+    placed = stored(placed, "open-buckets")
+    side = lambda n: placed.select("band", "key", F.col("doc_id").alias(n), F.col("bands").alias(f"{n}_bands"), F.col("component").alias(f"{n}_c"))
+    # A pair that shares several buckets counts in the first one only.
+    shares = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), True) == F.col("band") + 1
+    apart = side("a").join(side("b"), ["band", "key"]).where(F.expr("a < b and a_c <> b_c") & shares).select("a", "b")
+    rest = plausible(apart.join(first, ["a", "b"], "left_anti"), bits, percent / 100)
     more = stored(confirm(rest, sets, percent), "links")
     bridges = more.join(found.select(F.col("node").alias("a"), F.col("component").alias("x")), "a", "left").join(
         found.select(F.col("node").alias("b"), F.col("component").alias("y")), "b", "left"
