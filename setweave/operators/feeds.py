@@ -217,12 +217,25 @@ def infer_types(t: Tables) -> DataFrame:
     return inferred_types_of(values, header_columns(headers))
 
 
+def plain_double(value: Column) -> Column:
+    """The text of a number read as a double, without an exponent."""
+    short = value.cast("double").cast("string")
+    long = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.\d*?[1-9]|\.0)0*$", "$1")
+    return F.when(short.contains("E"), F.coalesce(long, value)).otherwise(short)
+
+
+def plain_integer(value: Column) -> Column:
+    """The text of a whole number of any length: no plus sign, no leading zeros."""
+    digits = F.regexp_replace(F.trim(value), r"^(-?)\+?0+(?=\d)|^\+", "$1")
+    return F.when(digits == "-0", "0").otherwise(digits)
+
+
 def typed_text(value: Column, kind: Column) -> Column:
     """The text of a typed value: numbers and booleans as parsed, text unchanged."""
     v = na_to_null(value)
     return (
-        F.when(kind == "long", v.cast("long").cast("string"))
-        .when(kind == "double", v.cast("double").cast("string"))
+        F.when(kind == "long", plain_integer(v))
+        .when(kind == "double", plain_double(v))
         .when(kind == "boolean", F.lower(v))
         .otherwise(v)
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from setweave.functions.xlsx import write_workbook
 from setweave.operators.classify import FEEDS
 from setweave.operators.feeds import chosen_headers, typed_text
+from setweave.plans.daily import reported_batches
 from setweave.plans.sheets import MAIN, ReportParts, sheet_list
 from setweave.session import scratch_dir
 from setweave.sources.files import store_files
@@ -33,7 +34,7 @@ HEADER_ROW = -1
 
 def feed_widths(parts: ReportParts) -> DataFrame:
     """(batch_id, header, <feed>_width) per reported batch: the flat header and each feed's width."""
-    headers = chosen_headers(parts.tables).join(parts.lines.select("batch_id").distinct(), "batch_id", "left_semi")
+    headers = chosen_headers(parts.tables).join(reported_batches(parts.tables).select("batch_id"), "batch_id", "left_semi")
     per_batch = headers.groupBy("batch_id").agg(
         *[F.first(F.when(F.col("feed") == f, F.col("names")), ignorenulls=True).alias(f) for f in FEEDS]
     )

@@ -10,7 +10,6 @@ retries never leave duplicates.
 from __future__ import annotations
 
 import re
-from urllib.parse import urlsplit
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,13 +26,16 @@ def _file_system(path: str):
 
     if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
         return fs.LocalFileSystem(), path
-    parts = urlsplit(path)
-    if parts.scheme == "file":
-        return fs.LocalFileSystem(), parts.path
-    filesystem, _ = fs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}/")
-    if parts.scheme in OBJECT_STORES:
-        return filesystem, parts.netloc + parts.path
-    return filesystem, parts.path
+    # Only scheme and host are split off: names may hold '#', '?' and '%'.
+    scheme, _, rest = path.partition(":")
+    host, slash, name = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest)
+    name = slash + name
+    if scheme == "file":
+        return fs.LocalFileSystem(), name
+    filesystem, _ = fs.FileSystem.from_uri(f"{scheme}://{host}/")
+    if scheme in OBJECT_STORES:
+        return filesystem, host + name
+    return filesystem, name
 
 
 def _write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

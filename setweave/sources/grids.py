@@ -28,10 +28,13 @@ from setweave.functions.xlsx import read_first_sheet
 GRID_SCHEMA = "file_id long, record_no long, cells array<string>"
 BATCH_RECORDS = 10_000
 BOM = "\ufeff"
+# The csv module stops at cells of 131,072 characters unless told otherwise.
+LONGEST_CELL = 2**31 - 1
 
 
 def csv_records(content: bytes) -> list[list[str]]:
     """Records of one CSV file; one leading byte-order mark is dropped."""
+    csv.field_size_limit(LONGEST_CELL)
     text = content.decode("utf-8")
     if text.startswith(BOM):
         text = text[1:]
