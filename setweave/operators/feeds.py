@@ -17,7 +17,8 @@ from setweave.functions.text import clean_cells, normalize_account
 from setweave.operators.classify import classified_files
 from setweave.operators.headers import file_headers, with_key_columns
 from setweave.operators.selection import select_batch_feeds
-from setweave.tables import Tables, broadcast_if_small, derive, read_tables
+from setweave.notices import issue_warnings
+from setweave.tables import Tables, derive, read_tables
 
 # Cell texts read as missing values, as spreadsheet readers do by default.
 NA_TOKENS = (
@@ -61,11 +62,9 @@ def cell(cells: Column, pos: Column) -> Column:
 def data_records_of(headers: DataFrame, records: DataFrame) -> DataFrame:
     """Cleaned data records of the files in ``headers``, with the header columns attached.
 
-    The file-level side is one row per file; callers mark it for broadcast
-    when its stored size proves it small, and otherwise both sides shuffle by
-    file (adaptive execution may still broadcast it from the measured shuffle
-    size). Records are joined first and cleaned after, so only records of
-    these files pass through cleaning.
+    Records are joined first and cleaned after, so only records of these files
+    pass through cleaning. The join shuffles by file, which also spreads the
+    cleaning; adaptive execution splits files that hold very many records.
     """
     recs = records.select("file_id", "record_no", "cells")
     joined = recs.join(headers, "file_id", "inner").where(F.col("record_no") > F.col("header_no"))
@@ -90,7 +89,7 @@ def chosen_data(t: Tables) -> DataFrame:
     Every report step reads these rows; storing them means the sources are
     scanned and cleaned once however many steps follow.
     """
-    return derive(t, "chosen_data", lambda: data_records_of(broadcast_if_small(t, "headers", chosen_headers(t), t.export_records), t.export_records), materialize=True)
+    return derive(t, "chosen_data", lambda: data_records_of(chosen_headers(t), t.export_records), materialize=True)
 
 
 def feed_rows_of(data: DataFrame) -> DataFrame:
@@ -125,22 +124,35 @@ def load_feed_tables(t: Tables) -> DataFrame:
     return feed_rows(t).select("batch_id", "feed", "file_id", "record_no", "account", "account_key")
 
 
-def feed_warnings(t: Tables) -> DataFrame:
-    """Chosen files without an account column, and UR files without a Date column."""
-    headers = chosen_headers(t)
-    no_account = headers.where(F.col("account_col").isNull()).select(
-        "file_id", "feed", F.lit("no account column").alias("warning")
-    )
-    no_date = headers.where((F.col("feed") == "ur") & F.col("date_col").isNull()).select(
-        "file_id", "feed", F.lit("no Date column; summary rows kept").alias("warning")
-    )
-    return no_account.unionByName(no_date)
+def feed_load_warnings(t: Tables) -> DataFrame:
+    """Chosen files without an account column, and UR files without a Date column.
+
+    The first add no rows to any report, the second keep their summary rows.
+    ``records`` counts the data records concerned. A file that ends before its
+    header has no columns. Stored, so that a warning issued from it is the one
+    returned.
+    """
+
+    def build() -> DataFrame:
+        chosen = select_batch_feeds(t).where(F.col("complete")).select("batch_id", "file_id", "feed")
+        columns = with_key_columns(file_headers(t)).select("file_id", "account_col", "date_col")
+        records = chosen_data(t).groupBy("file_id").agg(F.count("*").alias("records"))
+        missing = F.array(
+            F.when(F.col("account_col").isNull(), "no account column"),
+            F.when((F.col("feed") == "ur") & F.col("date_col").isNull(), "no Date column"),
+        )
+        faulty = chosen.join(columns, "file_id", "left").withColumn("warning", F.explode(F.array_compact(missing)))
+        return faulty.join(records, "file_id", "left").select(
+            "batch_id", "file_id", "feed", "warning", F.coalesce("records", F.lit(0)).cast("long").alias("records")
+        )
+
+    return derive(t, "feed_load_warnings", build, materialize=True)
 
 
 def drop_summary_rows(t: Tables) -> DataFrame:
     """Kept data records of every UR file, with its cleaned Date cell (null if empty or absent)."""
     headers = with_key_columns(file_headers(t).where(F.col("feed") == "ur"))
-    data = data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records)
+    data = data_records_of(headers, t.export_records)
     date = cell(F.col("cells"), F.col("date_col"))
     kept = data.where(~date.eqNullSafe(SUMMARY_DATE))
     return kept.select("file_id", "record_no", F.when(date != "", date).alias("date"))
@@ -213,7 +225,7 @@ def inferred_types_of(values: DataFrame, columns: DataFrame) -> DataFrame:
 def infer_types(t: Tables) -> DataFrame:
     """One type per column of every classified file, before any summary row is removed."""
     headers = file_headers(t)
-    values = column_values(data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records))
+    values = column_values(data_records_of(headers, t.export_records))
     return inferred_types_of(values, header_columns(headers))
 
 
@@ -241,6 +253,35 @@ def typed_text(value: Column, kind: Column) -> Column:
     )
 
 
+NUMBER_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?)0*([0-9]*))?$"
+LONGEST_EXPONENT = 4  # digits; a number beyond it would fill a page, and keeps its own text
+
+
+def plain_digits(value: Column) -> Column:
+    """A decimal number of any length in plain digits: no exponent, plus sign or needless zeros."""
+    sign, whole, part, way, power = (F.regexp_extract(value, NUMBER_PARTS, i) for i in range(1, 6))
+    shift = F.coalesce(F.concat(way, power).try_cast("int"), F.lit(0))
+    digits = F.concat(whole, part)
+    point = F.length(whole) + shift
+    before = F.when(point > 0, F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0"))).otherwise("0")
+    after = F.when(point < 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(
+        F.substring(digits, point + 1, F.length(digits))
+    )
+    before = F.regexp_replace(before, r"^0+(?=\d)", "")
+    after = F.regexp_replace(after, r"0+$", "")
+    text = F.when(after == "", before).otherwise(F.concat(before, F.lit("."), after))
+    signed = F.when((sign == "-") & (text != "0"), F.concat(sign, text)).otherwise(text)
+    return F.when(F.length(power) > LONGEST_EXPONENT, value).otherwise(signed)
+
+
+def exact_text(value: Column, kind: Column) -> Column:
+    """The text of a typed value, numbers exact."""
+    v = na_to_null(value)
+    return (
+        F.when(kind.isin("long", "double"), plain_digits(v)).when(kind == "boolean", F.lower(v)).otherwise(v)
+    )
+
+
 def sanitize_table(t: Tables) -> DataFrame:
     """Every data cell of every loaded feed table, cleaned when text, typed values unchanged."""
     headers = chosen_headers(t)
@@ -261,7 +302,7 @@ def na_token_profile(t: Tables) -> DataFrame:
     """How often each NA token stands in each column of the chosen files of each feed."""
     chosen = select_batch_feeds(t).select("file_id")
     headers = file_headers(t).join(chosen, "file_id", "inner")
-    values = column_values(data_records_of(broadcast_if_small(t, "headers", headers, t.export_records), t.export_records))
+    values = column_values(data_records_of(headers, t.export_records))
     return (
         values.where(F.col("value").isin(*NA_TOKENS))
         .groupBy("feed", F.col("name").alias("column"), F.col("value").alias("token"))
@@ -270,11 +311,21 @@ def na_token_profile(t: Tables) -> DataFrame:
 
 
 def load_feed_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_feed_tables(read_tables(spark, root))
+    t = read_tables(spark, root)
+    issue_warnings(feed_load_warnings(t))
+    return load_feed_tables(t)
+
+
+def feed_load_warnings_job(spark: SparkSession, root: str) -> DataFrame:
+    warnings = feed_load_warnings(read_tables(spark, root))
+    issue_warnings(warnings)
+    return warnings
 
 
 def drop_summary_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return drop_summary_rows(read_tables(spark, root))
+    t = read_tables(spark, root)
+    issue_warnings(summary_filter_warnings(t))
+    return drop_summary_rows(t)
 
 
 def infer_types_job(spark: SparkSession, root: str) -> DataFrame:

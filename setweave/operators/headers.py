@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from setweave.functions.text import clean_cells
 from setweave.operators.classify import classified_files
+from setweave.notices import issue_warnings
 from setweave.tables import Tables, derive, read_tables
 
 # Records that precede the header, per feed; on-duty exports start with a
@@ -141,7 +142,9 @@ def header_promote_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_account_column_job(spark: SparkSession, root: str) -> DataFrame:
-    return resolve_account_column(read_tables(spark, root))
+    t = read_tables(spark, root)
+    issue_warnings(account_column_warnings(t))
+    return resolve_account_column(t)
 
 
 def header_drift_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from setweave.operators.align import row_positions_of, set_offsets, stack_sets, zip_positions
 from setweave.operators.classify import FEEDS
-from setweave.operators.feeds import chosen_data, feed_rows
+from setweave.operators.feeds import feed_rows
 from setweave.operators.membership import fanout_of, membership_of, report_roster_accounts
 from setweave.operators.selection import batch_completeness
 from setweave.plans.staging import staging_status
 from setweave.sources.rosters import chosen_rosters, roster_accounts, roster_sets
-from setweave.tables import Tables, derive, proven_small, read_tables
+from setweave.tables import Tables, derive, read_tables
 
 REPORT_COLUMNS = (
     "batch_id",
@@ -73,12 +73,9 @@ def report_inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     return rows, accounts
 
 
-def report_lines(rows: DataFrame, accounts: DataFrame, small_roster: bool = False) -> DataFrame:
-    """The report from feed rows and the roster accounts of their batches.
-
-    ``small_roster`` says the accounts are proven small enough to broadcast.
-    """
-    fanout = fanout_of(rows, membership_of(accounts), small_roster)
+def report_lines(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The report from feed rows and the roster accounts of their batches."""
+    fanout = fanout_of(rows, membership_of(accounts))
     stacked = stack_sets(zip_positions(row_positions_of(fanout)))
     names = roster_sets(accounts).select("batch_id", "set_ord", "set_name")
     return stacked.join(names, ["batch_id", "set_ord"], "left").select(*REPORT_COLUMNS)
@@ -86,7 +83,7 @@ def report_lines(rows: DataFrame, accounts: DataFrame, small_roster: bool = Fals
 
 def daily_set_report(t: Tables) -> DataFrame:
     rows, accounts = report_inputs(t)
-    return report_lines(rows, accounts, proven_small(t, "report_accounts", chosen_data(t)))
+    return report_lines(rows, accounts)
 
 
 def set_feed_counts_of(rows: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -105,6 +102,30 @@ def set_feed_counts(t: Tables) -> DataFrame:
     return set_feed_counts_of(rows, accounts).select("batch_id", "set_ord", *FEEDS, "height")
 
 
+def set_feed_counts_by_day(t: Tables) -> DataFrame:
+    """Matched rows per site, report day and feed of the reported batches, zeros included.
+
+    ``set_rows`` counts a row once per set that lists its account,
+    ``matched_rows`` once in all. Rows are counted per account before they meet
+    the roster, so an account with very many rows is one row in that join.
+    """
+    rows, accounts = report_inputs(t)
+    per_account = rows.where(F.col("account_key") != "").groupBy("batch_id", "feed", "account_key").agg(F.count("*").alias("n"))
+    sets = membership_of(accounts).groupBy("batch_id", "account_key").agg(F.count("*").alias("sets"))
+    counts = (
+        per_account.join(sets, ["batch_id", "account_key"])
+        .groupBy("batch_id", "feed")
+        .agg(F.sum(F.col("n") * F.col("sets")).alias("set_rows"), F.sum("n").alias("matched_rows"))
+    )
+    days = t.batches.select("batch_id", "site", "report_day").join(reported_batches(t), "batch_id", "left_semi")
+    feeds = days.withColumn("feed", F.explode(F.array(*[F.lit(f) for f in FEEDS])))
+    return (
+        feeds.join(counts, ["batch_id", "feed"], "left")
+        .groupBy("site", "report_day", "feed")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("set_rows", "matched_rows")])
+    )
+
+
 def set_first_rows(counts: DataFrame) -> DataFrame:
     """Adds first_row_index: the row_index of a set's first report row, null when it has none."""
     offsets = set_offsets(counts.select("batch_id", "set_ord", "height"))
@@ -121,5 +142,9 @@ def set_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return set_feed_counts(read_tables(spark, root))
 
 
+def set_feed_counts_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return set_feed_counts_by_day(read_tables(spark, root))
+
+
 def report_status_job(spark: SparkSession, root: str) -> DataFrame:
     return report_status(read_tables(spark, root))

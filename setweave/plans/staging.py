@@ -1,9 +1,10 @@
 """The cleaned stage: every supported source of every accepted batch, cleaned once.
 
 A batch is rejected whole when it has fewer than four supported files or a
-supported spreadsheet that cannot be read (it has no records). The stage is
-written partitioned by batch with dynamic partition overwrite, so a rerun of
-a batch replaces its rows and leaves other batches alone.
+supported spreadsheet that cannot be read (it has no records). Records are
+cleaned and stored once, partitioned by batch, each with the changes that
+cleaning made; the summary and the trim audit are read from there. They cover
+rejected batches too, whose records stay out of the stage.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setweave.functions.text import clean_cells
-from setweave.operators.audit import capped_sample_of, changed_cells_of, clean_stats_of, supported_records
+from setweave.operators.audit import capped_sample_of, changed_cells_of, clean_stats_of, source_files, with_changes
 from setweave.session import scratch_dir
 from setweave.sources.catalog import SPREADSHEET_EXTENSIONS, catalog_with_counts
+from setweave.store import Run, stored_rows
 from setweave.tables import Tables, derive, read_tables
 
 MIN_FILES = 4
@@ -52,79 +54,64 @@ def rejected_batches(t: Tables) -> DataFrame:
     return staging_status(t).where(~F.col("accepted")).select("batch_id", "reason")
 
 
-def accepted_records(t: Tables) -> DataFrame:
-    """Records of supported files of accepted batches with raw ``cells`` and ``cleaned``.
+# Rows of one file that go to one task when the stage is written.
+ROWS_PER_TASK = 1 << 16
 
-    Cleaned once and stored once per run; the stage, the cleaning summary and
-    the trim audit all read this table.
-    """
-
-    def build() -> DataFrame:
-        records = supported_records(t).join(accepted_batches(t), "batch_id", "left_semi")
-        return records.withColumn("cleaned", clean_cells("cells"))
-
-    return derive(t, "accepted_records", build, materialize=True)
+STAGE_SCHEMA = "file_id long, record_no long, cells array<string>, accepted boolean, batch_id long"
+SUMMARY_SCHEMA = "file_id long, batch_id long, source_file string, cells_total long, cells_changed long"
+TRIM_SCHEMA = (
+    "batch_id long, source_file string, row long, column long, original_preview string, cleaned_preview string"
+)
+REJECTED_SCHEMA = "batch_id long, reason string"
 
 
 def stage_cleaned_sources(t: Tables) -> DataFrame:
     """(batch_id, file_id, record_no, cells) with every cell cleaned, for accepted batches."""
-    return accepted_records(t).select("batch_id", "file_id", "record_no", F.col("cleaned").alias("cells"))
-
-
-def write_stage(stage: DataFrame, path: str) -> None:
-    """Store the stage partitioned by batch, replacing the written batches' earlier rows."""
-    (
-        stage.repartition("batch_id")
-        .sortWithinPartitions("file_id", "record_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    files = source_files(t).join(accepted_batches(t), "batch_id", "left_semi").select("file_id", "batch_id")
+    records = t.export_records.join(files, "file_id").withColumn("cells", clean_cells("cells"))
+    return records.select("batch_id", "file_id", "record_no", "cells")
 
 
-def stage_outputs(t: Tables) -> dict[str, DataFrame]:
-    """All outputs of staging: cleaned grids, per-file summary, trim audit, rejected batches."""
-    records = accepted_records(t)
-    return {
-        "stage": stage_cleaned_sources(t),
-        "summary": clean_stats_of(records),
-        "trim_audit": capped_sample_of(changed_cells_of(records)),
-        "rejected": rejected_batches(t),
-    }
+def known_batches(t: Tables) -> DataFrame:
+    """Every batch that is listed or has files."""
+    return t.batches.select("batch_id").union(t.export_files.select("batch_id")).distinct()
 
 
-def write_stage_outputs(t: Tables, root: str) -> dict[str, str]:
-    """Write every staging output below ``root``; the audit is written even when empty."""
-    outputs = stage_outputs(t)
-    paths = {name: f"{root.rstrip('/')}/{name}" for name in outputs}
-    write_stage(outputs["stage"], paths["stage"])
-    for name in ("summary", "trim_audit"):
-        outputs[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(paths[name])
-    outputs["rejected"].write.mode("overwrite").parquet(paths["rejected"])
-    return paths
+def write_stage_outputs(t: Tables, root: str) -> None:
+    """Store the cleaned records, the summary per file, the trim audit and the rejected batches.
 
-
-# Stored schemas of the staging outputs. A partitioned output of a run with
-# no rows holds no data file, so readers give the schema themselves and an
-# empty audit reads back as an empty table.
-OUTPUT_SCHEMAS = {
-    "stage": "file_id long, record_no long, cells array<string>, batch_id long",
-    "summary": "file_id long, source_file string, cells_total long, cells_changed long, batch_id long",
-    "trim_audit": "source_file string, row long, column long, original_preview string, cleaned_preview string, batch_id long",
-    "rejected": "batch_id long, reason string",
-}
+    All become visible together and replace what earlier runs stored for the
+    same batches.
+    """
+    run = Run(t.batches.sparkSession, root)
+    status = staging_status(t).select("batch_id", "accepted")
+    files = source_files(t)
+    facts = files.join(status, "batch_id", "left").select(
+        "file_id", "batch_id", F.coalesce("accepted", F.lit(False)).alias("accepted")
+    )
+    records = with_changes(t.export_records.join(facts, "file_id"))
+    stage = run.write(
+        "stage",
+        records.repartition("batch_id", F.floor(F.col("record_no") / ROWS_PER_TASK)).sortWithinPartitions(
+            "accepted", "batch_id", "file_id", "record_no"
+        ),
+        ["accepted", "batch_id"],
+    )
+    run.write("summary", clean_stats_of(stage, files))
+    run.write("trim_audit", capped_sample_of(changed_cells_of(stage, files)))
+    run.write("rejected", rejected_batches(t))
+    run.commit(known_batches(t))
 
 
-def read_stage_output(spark: SparkSession, paths: dict[str, str], name: str) -> DataFrame:
-    """One stored staging output, empty (with its schema) when the run stored no rows."""
-    return spark.read.schema(OUTPUT_SCHEMAS[name]).parquet(paths[name])
+def stored_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned records of the batches that their latest run accepted."""
+    rows = stored_rows(spark, root, "stage", STAGE_SCHEMA).where("accepted")
+    return rows.select("batch_id", "file_id", "record_no", "cells")
 
 
 def stage_cleaned_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """Writes the stage and its audits to the shared scratch folder and reads the stage back."""
     t = read_tables(spark, root)
-    paths = write_stage_outputs(t, f"{scratch_dir(spark, 'stage')}/{t.run_id}")
-    return read_stage_output(spark, paths, "stage").select("batch_id", "file_id", "record_no", "cells")
+    path = f"{scratch_dir(spark, 'stage')}/{t.run_id}"
+    write_stage_outputs(t, path)
+    return stored_stage(spark, path)

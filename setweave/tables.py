@@ -7,7 +7,6 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from setweave.session import apply_sql_conf, ensure_checkpoint_dir, scratch_dir
 
@@ -75,38 +74,6 @@ def release_derived(t: Tables) -> None:
     t.stored_paths.clear()
 
 
-# Decoded rows of the derived tables (arrays of short strings) take several
-# times their compressed Parquet size; a side is broadcast only if this many
-# times its stored size stays below the broadcast limit.
-DECODED_PER_STORED_BYTE = 10
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
-
-
-def proven_small(t: Tables, name: str, big: DataFrame | None = None) -> bool:
-    """Whether the stored table ``name`` (or a table derived from it) may be broadcast.
-
-    The bound is the stored size of its Parquet files. Larger tables are left
-    to the planner, which shuffles both sides by the join key (and, with
-    adaptive execution, splits skewed keys). When ``big``, a plain scan of
-    the other side, is read in fewer splits than the cluster has cores, the
-    shuffle is kept too: it is what spreads the work over all cores.
-    """
-    path = t.stored_paths.get(name)
-    if path is None:
-        return False
-    spark = t.batches.sparkSession
-    if big is not None and big.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return False
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    size = files.agg(F.sum("length")).first()[0] or 0
-    return size * DECODED_PER_STORED_BYTE <= BROADCAST_LIMIT_BYTES
-
-
-def broadcast_if_small(t: Tables, name: str, df: DataFrame, big: DataFrame | None = None) -> DataFrame:
-    """``df`` (derived from the stored table ``name``) marked for broadcast when ``proven_small``."""
-    return F.broadcast(df) if proven_small(t, name, big) else df
-
-
 def read_tables(spark: SparkSession, root: str) -> Tables:
     """Read the four Parquet tables ``<root>/<name>.parquet``.
 

@@ -3,25 +3,29 @@
 import os
 import tempfile
 
-from builders import BatchBuilder, golden_batch
+from builders import BatchBuilder, golden_batch, ts
 
 from setweave.functions.xlsx import read_first_sheet
+from setweave.plans.audits import CHARACTER_SCHEMA, audit_sink
 from setweave.plans.outputs import read_manifest, read_report, write_report_outputs
+from setweave.plans.staging import REJECTED_SCHEMA, TRIM_SCHEMA, stored_stage, write_stage_outputs
 from setweave.plans.workbooks import export_workbooks
+from setweave.store import stored_rows
 
 
 def test_manifest_lists_every_set_and_report_stacks_them(spark):
     b = BatchBuilder()
     golden_batch(b)
     t = b.tables(spark)
-    paths = write_report_outputs(t, tempfile.mkdtemp(prefix="outputs-test-"))
-    manifest = sorted(tuple(r) for r in read_manifest(spark, paths).drop("batch_id").collect())
+    root = tempfile.mkdtemp(prefix="outputs-test-")
+    write_report_outputs(t, root)
+    manifest = sorted(tuple(r) for r in read_manifest(spark, root).drop("batch_id").collect())
     assert manifest == [
         (1, "Team: North/East", "Team- North-East", 2, 3, 2, 1, 3, 0),
         (2, "Nights", "Nights", 1, 1, 1, 0, 1, 3),
         (3, "Fused", "Fused", 0, 0, 0, 0, 0, None),
     ]
-    main = [r.row_index for r in read_report(spark, paths).orderBy("row_index").collect()]
+    main = [r.row_index for r in read_report(spark, root).orderBy("row_index").collect()]
     assert main == [0, 1, 2, 3]
 
 
@@ -60,25 +64,55 @@ def test_workbook_banner(spark):
     assert sheet[3][0] == "邮箱/Email"
 
 
-def test_empty_audits_are_stored_and_read_back(spark):
-    from setweave.plans.sheets import write_character_audit
-    from setweave.plans.staging import read_stage_output, write_stage_outputs
+def without_dirty_cells(b):
+    """The one dirty cell of the hand-checked batch, cleaned by hand, so no cell changes."""
+    b.records = [(f, n, [c.replace("\u00a0Bob", "bob") for c in cells]) for f, n, cells in b.records]
+
 
+def test_empty_audits_are_stored_and_listed(spark):
     b = BatchBuilder()
-    ids = golden_batch(b)
-    # the one dirty cell of the batch, cleaned by hand, so no cell changes
-    b.records = [(f, n, [c.replace("\u00a0Bob", "bob") for c in cells]) for f, n, cells in b.records]
-    t = b.tables(spark)
+    golden_batch(b)
+    without_dirty_cells(b)
     root = tempfile.mkdtemp(prefix="audits-test-")
-    paths = write_stage_outputs(t, root)
-    audit = read_stage_output(spark, paths, "trim_audit")
-    assert audit.count() == 0
-    assert "original_preview" in audit.columns
-    assert read_stage_output(spark, paths, "stage").count() == sum(1 for r in b.records)
-    assert {r.file_id for r in read_stage_output(spark, paths, "summary").collect()} == set(ids.values())
-    write_character_audit(t, f"{root}/character_audit")
-    stored = spark.read.parquet(f"{root}/character_audit")
-    assert stored.count() == 0 and "first_char_code" in stored.columns
+    assert sorted(map(tuple, audit_sink(b.tables(spark), root).collect())) == [(1, "character", 0, 0), (1, "trim", 0, 0)]
+    assert stored_rows(spark, root, "trim_audit", TRIM_SCHEMA).count() == 0
+    assert "first_char_code" in stored_rows(spark, root, "character_audit", CHARACTER_SCHEMA).columns
+
+
+def test_audits_count_findings_beyond_their_caps(spark):
+    b = BatchBuilder()
+    golden_batch(b)
+    # made-up rows: a soft hyphen survives cleaning at the start of a text cell, the blank after it does not
+    dirty = [["Moderator", "Note"]] + [["bob@example.com", "\u00adnote "] for _ in range(250)]
+    b.file(1, "Label_ACCR_Total-2.csv", dirty, modified=ts(2, 9))
+    got = {r.audit: (r.stored, r.found) for r in audit_sink(b.tables(spark), tempfile.mkdtemp(prefix="audits-")).collect()}
+    # trim: 200 of the file's 250 changed cells, and the one of another file;
+    # character: 250 lines in each of two sets, shown there and on Main
+    assert got == {"trim": (201, 251), "character": (600, 1000)}
+
+
+def test_reruns_replace_what_a_batch_stored(spark):
+    b = BatchBuilder()
+    golden_batch(b, 1)
+    golden_batch(b, 2)
+    root = tempfile.mkdtemp(prefix="rerun-test-")
+    t = b.tables(spark)
+    write_stage_outputs(t, f"{root}/stage")
+    write_report_outputs(t, f"{root}/report")
+    assert stored_stage(spark, f"{root}/stage").count() == len(b.records)
+    # batch 1 gets an unreadable spreadsheet, set 2 of batch 2 loses its account, and no cell is dirty any more
+    b.file(1, "broken.xlsx", [])
+    b.rosters = [(r[0], r[1], r[2], r[3], r[4].replace("Nights\nbob@", "Nights\nnobody@")) for r in b.rosters]
+    without_dirty_cells(b)
+    t = b.tables(spark)
+    write_stage_outputs(t, f"{root}/stage")
+    write_report_outputs(t, f"{root}/report")
+    assert {r.batch_id for r in stored_stage(spark, f"{root}/stage").collect()} == {2}
+    assert stored_rows(spark, f"{root}/stage", "trim_audit", TRIM_SCHEMA).count() == 0
+    rejected = stored_rows(spark, f"{root}/stage", "rejected", REJECTED_SCHEMA).collect()
+    assert [(r.batch_id, r.reason) for r in rejected] == [(1, "unreadable spreadsheet")]
+    assert {r.batch_id for r in read_manifest(spark, f"{root}/report").collect()} == {2}
+    assert {(r.batch_id, r.set_ord) for r in read_report(spark, f"{root}/report").collect()} == {(2, 1)}
 
 
 def test_release_removes_only_the_runs_derived_tables(spark):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from setweave.operators.selection import select_batch_feeds
 from setweave.plans.daily import daily_set_report
-from setweave.plans.resume import restrict, rerun_after_stop, resume_daily_reports, stored_report
+from setweave.plans.outputs import read_report
+from setweave.plans.resume import rerun_after_stop, restrict, resume_daily_reports
 from setweave.streaming.maintain import (
     FILE_SCHEMA,
     ROSTER_SCHEMA,
@@ -51,7 +52,7 @@ def test_resume_after_stop_equals_one_full_run(spark):
         first.rosters,
     )
     resume_daily_reports(older, root, batches_per_commit=1)
-    assert {r.batch_id for r in stored_report(spark, root).select("batch_id").distinct().collect()} == {1, 2}
+    assert {r.batch_id for r in read_report(spark, root).select("batch_id").distinct().collect()} == {1, 2}
     got = rerun_after_stop(b.tables(spark), root, batches_per_commit=1)
     want = daily_set_report(b.tables(spark)).select("batch_id", "set_ord", "pos", "row_index")
     assert _same(got.drop("processed"), want)
