@@ -48,7 +48,7 @@ def signatures(documents: DataFrame, k: int) -> DataFrame:
     """doc_id, n_shingles, set_key, bands and bits of every document.
 
     ``set_key`` is a 128-bit hash of the shingle set; ``bits`` packs the low
-    bits of the minima. Texts without words have no shingles and null values.
+    bits of the minima, 16 of them in a number. Texts without words have no shingles and null values.
     """
     limit_batches(documents.sparkSession)
 
@@ -67,19 +67,19 @@ def signatures(documents: DataFrame, k: int) -> DataFrame:
             place = np.full(len(count), -1)
             place[there] = np.arange(len(there))
             keys = np.ascontiguousarray(total.T)
-            rows = [(None, None, None) if p < 0 else (keys[p].tobytes(), bands[:, p].view(np.int64), packed[p].tobytes()) for p in place]
+            rows = [(None, None, None) if p < 0 else (keys[p].tobytes(), bands[:, p].view(np.int64), packed[p].view(np.int64)) for p in place]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     pa.array(count, pa.int64()),
                     pa.array([r[0] for r in rows], pa.binary()),
                     pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                    pa.array([r[2] for r in rows], pa.binary()),
+                    pa.array([r[2] for r in rows], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "n_shingles", "set_key", "bands", "bits"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>, bits binary"
+        sign, f"doc_id {kind}, n_shingles long, set_key binary, bands array<long>, bits array<long>"
     )

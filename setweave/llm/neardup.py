@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import sqrt
+from math import floor, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setweave.llm.components import connected_components
@@ -16,34 +16,35 @@ from setweave.llm.ranks import stored
 from setweave.llm.words import limit_batches
 
 CENTRES = 4  # members of a bucket that all others are compared with at first
-# For the difference of two packed bytes, how many of their two minima are equal.
-SAME = np.array([int(i >> 4 == 0) + int(i & 15 == 0) for i in range(256)], dtype=np.uint8)
+LOWEST = 0x1111111111111111  # the lowest bit of each minimum in a packed number
 
 
-def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Similarity by the share of equal low bits, corrected for those equal by chance."""
-    equal = SAME[a ^ b].sum(axis=1) / (BANDS * ROWS)
-    chance = 2.0**-BITS
-    return (equal - chance) / (1 - chance)
+def most_different(least: float) -> int:
+    """How many minima may differ in their low bits for a pair that is ``least`` similar.
 
-
-def plausible(pairs: DataFrame, bits: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) whose estimate from their packed bits is not too far below ``least``.
-
-    Six standard errors are allowed, so a pair at ``least`` is lost with a
-    chance of one in a billion.
+    Of the minima that differ, some have equal low bits by chance. Six standard
+    errors are allowed, so a pair at ``least`` is lost with a chance of one in a
+    billion.
     """
     share = least + (1 - least) * 2.0**-BITS
-    floor = least - 6 * sqrt(share * (1 - share) / (BANDS * ROWS)) / (1 - 2.0**-BITS)
+    return floor(BANDS * ROWS * (1 - share + 6 * sqrt(share * (1 - share) / (BANDS * ROWS))))
 
-    @F.arrow_udf("boolean")
-    def near(a: pa.Array, b: pa.Array) -> pa.Array:
-        width = BANDS * ROWS // 2
-        rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, width) for x in (a, b)]
-        return pa.array(estimated_similarity(*rows) >= floor)
 
-    known = pairs.join(bits.toDF("a", "a_bits"), "a").join(bits.toDF("b", "b_bits"), "b")
-    return known.where(near("a_bits", "b_bits")).select("a", "b")
+def plausible(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches (n_shingles, bits) may belong to sets that are ``percent`` / 100 alike.
+
+    Their sizes must allow it, and so must the estimate from their packed bits.
+    Built from integer functions, so that a join can sort out pairs before it
+    writes them.
+    """
+    different = F.lit(0)
+    for i in range(BANDS * ROWS * BITS // 64):
+        x = F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
+        x = x.bitwiseOR(F.shiftright(x, 1))
+        x = x.bitwiseOR(F.shiftright(x, 2))
+        different += F.bit_count(x.bitwiseAND(F.lit(LOWEST)))
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (different <= most_different(percent / 100))
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame, k: int) -> DataFrame:
@@ -81,7 +82,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     near copies by links that grow with its size, not its square. Members of a
     bucket that are still in different components are then compared with each
     other, so no link between components is missed. The packed low bits of the
-    minima sort out most pairs; all others are confirmed on whole sets.
+    minima sort out most pairs within the join; all others are confirmed on whole sets.
 
     Shorter texts have one shingle of all their words. Texts that are null or
     without words have none and are linked with nothing. Ids must not be null;
@@ -91,8 +92,9 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     signed = stored(signatures(documents, k), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("a"))
     firsts = classes.select("set_key", F.col("a").alias("doc_id"))
-    members = signed.join(firsts, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "bands", "bits")
-    bits = members.select("doc_id", "bits")
+    members = signed.join(firsts, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id"])
+    members = members.select("doc_id", "bands", F.struct("n_shingles", "bits").alias("sketch"))
+    sketches = members.select("doc_id", "sketch")
     buckets = members.select("doc_id", F.posexplode("bands").alias("band", "key"))
     # Each band has its own order, so that a member meets different centres in different bands.
     orders = [F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(i)), "doc_id")) for i in range(CENTRES)]
@@ -105,7 +107,8 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     shared = stored(buckets.join(centres, ["band", "key"]), "buckets")
     starred = shared.select(F.col("doc_id").alias("x"), F.explode("centres").alias("y")).where("x <> y")
     starred = starred.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    first = stored(plausible(starred, bits, percent / 100), "pairs")
+    starred = starred.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
+    first = stored(starred.where(plausible("a_sketch", "b_sketch", percent)).select("a", "b"), "pairs")
     sets = stored(shingle_sets(documents, shared.select("doc_id").distinct(), k), "shingles")
     links = stored(confirm(first, sets, percent), "links")
     found = connected_components(links)
@@ -114,13 +117,20 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     placed = shared.select("band", "key", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     several = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(several.select("band", "key"), ["band", "key"], "left_semi").join(members.select("doc_id", "bands"), "doc_id")
+    placed = placed.join(several.select("band", "key"), ["band", "key"], "left_semi").join(members, "doc_id")
     placed = stored(placed, "open-buckets")
-    side = lambda n: placed.select("band", "key", F.col("doc_id").alias(n), F.col("bands").alias(f"{n}_bands"), F.col("component").alias(f"{n}_c"))
+    side = lambda n: placed.select(
+        "band",
+        "key",
+        F.col("doc_id").alias(n),
+        F.col("component").alias(f"{n}_c"),
+        F.col("sketch").alias(f"{n}_sketch"),
+        F.col("bands").alias(f"{n}_bands"),
+    )
     # A pair that shares several buckets counts in the first one only.
     shares = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), True) == F.col("band") + 1
-    apart = side("a").join(side("b"), ["band", "key"]).where(F.expr("a < b and a_c <> b_c") & shares).select("a", "b")
-    rest = plausible(apart.join(first, ["a", "b"], "left_anti"), bits, percent / 100)
+    apart = F.expr("a < b and a_c <> b_c") & plausible("a_sketch", "b_sketch", percent) & shares
+    rest = side("a").join(side("b"), ["band", "key"]).where(apart).select("a", "b").join(first, ["a", "b"], "left_anti")
     more = stored(confirm(rest, sets, percent), "links")
     bridges = more.join(found.select(F.col("node").alias("a"), F.col("component").alias("x")), "a", "left").join(
         found.select(F.col("node").alias("b"), F.col("component").alias("y")), "b", "left"
