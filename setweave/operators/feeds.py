@@ -3,9 +3,7 @@
 Data records are the records after the header that hold at least one
 non-empty cleaned cell. The account of a row is the cell under the feed's
 account column; NA tokens and missing cells are null. UR exports carry
-summary rows whose Date is exactly ``Sum``; they are dropped (the feed
-tables test the Date cell as exported, the UR summary filter on its own
-tests the cleaned cell).
+summary rows whose cleaned Date is exactly ``Sum``; they are dropped.
 """
 
 from __future__ import annotations
@@ -68,8 +66,6 @@ def data_records_of(headers: DataFrame, records: DataFrame) -> DataFrame:
     """
     recs = records.select("file_id", "record_no", "cells")
     joined = recs.join(headers, "file_id", "inner").where(F.col("record_no") > F.col("header_no"))
-    if "date_col" in headers.columns:
-        joined = joined.withColumn("raw_date", cell(F.col("cells"), F.col("date_col")))
     cleaned = joined.withColumn("cells", clean_cells("cells"))
     return cleaned.where(F.exists("cells", lambda x: x != ""))
 
@@ -95,13 +91,13 @@ def chosen_data(t: Tables) -> DataFrame:
 def feed_rows_of(data: DataFrame) -> DataFrame:
     """Adds account, account_key and date, and drops UR summary rows.
 
-    A summary row is one whose Date cell reads exactly ``Sum`` as exported;
-    spellings such as ``sum`` or ``Sum `` with a trailing blank are kept.
+    A summary row is one whose cleaned Date cell reads exactly ``Sum``; other
+    spellings such as ``sum`` are kept.
     """
     account = na_to_null(cell(F.col("cells"), F.col("account_col")))
     date = cell(F.col("cells"), F.col("date_col"))
     rows = data.withColumn("account", account).withColumn("date", date)
-    rows = rows.where(~((F.col("feed") == "ur") & F.col("raw_date").eqNullSafe(SUMMARY_DATE)))
+    rows = rows.where(~((F.col("feed") == "ur") & date.eqNullSafe(SUMMARY_DATE)))
     return rows.withColumn("account_key", normalize_account(F.col("account")))
 
 

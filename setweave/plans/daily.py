@@ -86,6 +86,11 @@ def daily_set_report(t: Tables) -> DataFrame:
     return report_lines(rows, accounts)
 
 
+def main_union(t: Tables) -> DataFrame:
+    """The main report: all sets of each reported batch stacked in roster order, numbered from 0."""
+    return daily_set_report(t).select("batch_id", "row_index", "set_ord", "set_name", "pos")
+
+
 def set_feed_counts_of(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Matched rows per set and feed for every set of the roster, zeros included."""
     fanout = fanout_of(rows, membership_of(accounts))
@@ -138,6 +143,10 @@ def daily_set_report_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_set_report(read_tables(spark, root))
 
 
+def main_union_job(spark: SparkSession, root: str) -> DataFrame:
+    return main_union(read_tables(spark, root))
+
+
 def set_feed_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return set_feed_counts(read_tables(spark, root))
 

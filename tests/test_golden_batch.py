@@ -54,7 +54,7 @@ def test_cleaning_counts_and_audit(spark):
     assert audit == [("data-1_1.csv", 5, 1)]
 
 
-def test_summary_rows_by_their_exported_spelling(spark):
+def test_summary_rows_by_their_cleaned_spelling(spark):
     from setweave.operators.feeds import drop_summary_rows, load_feed_tables
 
     b = BatchBuilder()
@@ -66,7 +66,7 @@ def test_summary_rows_by_their_exported_spelling(spark):
     b.records.append((ids["ur"], len(ur) + 2, ["sum", "", "1", "1", "1"]))
     t = b.tables(spark)
     loaded = sorted(r.record_no for r in load_feed_tables(t).where(f"file_id = {ids['ur']}").collect())
-    assert loaded == [3, 4, 5, 6]
+    assert loaded == [3, 4, 6]
     kept = sorted(r.record_no for r in drop_summary_rows(t).where(f"file_id = {ids['ur']}").collect())
     assert kept == [3, 4, 6]
     assert load_feed_tables(t0).where(f"file_id = {ids['ur']}").count() == 2
