@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from setweave.llm.words import limit_batches
 
 Q = 8
-PIECE, STEP = 100, 50  # characters of the pieces that items are cut into, and between their starts
+PIECE, STEP = 60, 15  # characters of the pieces that items are cut into, and between their starts
 ERRORS = 0.08  # edits allowed, as a share of a piece
 SHORTEST = 40  # shorter items could stand in any text by chance and are not searched
-BLOCK = 8_000_000  # benchmark characters searched for in one pass
+BLOCK = 4_000_000  # benchmark characters searched for in one pass
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -191,9 +191,10 @@ def leaks(benchmark: DataFrame) -> Column:
     """The passages of ``benchmark`` in column text: item_id, start and end (in characters, to within the edits) and edits.
 
     Case, punctuation and spacing don't count. An item is found if a text holds
-    any of its pieces of 100 characters (a shorter item: all of it) with at most
-    8 edits per 100; so is every run of 150 characters of an item. Texts are
-    searched whole; null and empty ones hold nothing. The benchmark is the query
+    any of its pieces of 60 characters (a shorter item: all of it) with at most
+    8 edits per 100. Pieces start 15 characters apart, so every run of 74
+    characters of an item, some 13 words, holds a whole one. Texts are searched
+    whole; null and empty ones hold nothing. The benchmark is the query
     set: it goes to the executors in blocks of bounded size, each a pass.
     """
     limit_batches(benchmark.sparkSession, rows=500, megabytes=2)

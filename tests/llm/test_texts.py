@@ -124,6 +124,16 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     assert leaks.leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_are_found_at_every_offset(spark):
+    rng = random.Random(6)
+    make = lambda n: " ".join("".join(rng.choice("aeioustrnl") for _ in range(rng.randint(2, 8))) for _ in range(n))
+    item = make(60)
+    rows = [(at, f"{make(20)} | {item[at : at + 75]} | {make(20)}") for at in range(len(item) - 75 + 1)]
+    docs = spark.createDataFrame(rows + [(-1, make(3000))], "doc_id long, text string")
+    found = leaks.leaked_passages(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [at for at, _ in rows]
+
+
 def test_licence_notices_by_dice(spark):
     notice = licenses.NOTICES["MIT"][2]
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", notice)
