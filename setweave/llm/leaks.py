@@ -16,7 +16,7 @@ from setweave.llm.words import limit_batches
 Q = 8
 PIECE, STEP = 60, 15  # characters of the pieces that items are cut into, and between their starts
 ERRORS = 0.08  # edits allowed, as a share of a piece
-SHORTEST = 40  # shorter items could stand in any text by chance and are not searched
+WHOLE = 16  # shorter items have too few q-grams to allow an edit, and must stand in a text exactly
 BLOCK = 4_000_000  # benchmark characters searched for in one pass
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -24,6 +24,9 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Letters and digits in lower case; every other character reads as a space.
 FOLDED = np.array([ord(c.lower()) if c.isalnum() and len(c.lower()) == 1 else 32 for c in map(chr, range(0x10000))], np.uint32)
 
+# Ranges of characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+UNSPACED = np.array([0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000])
+
 
 def fold(text: str, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(characters, their places in ``text``, first) for joined texts of these lengths.
@@ -60,10 +63,13 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items, pieces = [], []
+        self.whole: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item_id, text in items:
             codes, _, _ = fold(text, np.array([len(text)]))
             codes = codes[:-1] if len(codes) and codes[-1] == 32 else codes
-            if len(codes) < SHORTEST:
+            if len(codes) < WHOLE:
+                if len(codes):
+                    self.whole.setdefault(len(codes), []).append((item_id, codes))
                 continue
             starts = {*range(0, max(len(codes) - PIECE, 0), STEP), max(len(codes) - PIECE, 0)}
             for start in sorted(starts):
@@ -139,6 +145,32 @@ class PassageIndex:
                 end[done] = low[done] + i + 1 + cost[done].argmin(axis=1)
         return best, np.clip(end, first[text], first[text + 1])
 
+    def whole_items(self, codes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item_id, start, end) of the first place where a text holds an item shorter than ``WHOLE`` between word boundaries."""
+        if not self.whole or not len(codes):
+            return
+        joined = (codes != 32) & (np.searchsorted(UNSPACED, codes, side="right") % 2 == 0)
+        edge = np.r_[True, ~(joined[1:] & joined[:-1]), True]
+        edge[first] = True
+        at = np.flatnonzero(edge[:-1] & (codes != 32))
+        text = np.searchsorted(first, at, side="right") - 1
+        for size, items in self.whole.items():
+            inside = at + size <= first[text + 1]
+            inside[inside] = edge[at[inside] + size]
+            starts, texts = at[inside], text[inside]
+            places: dict[bytes, dict[int, int]] = {wanted.tobytes(): {} for _, wanted in items}
+            # Sums rule out nearly all places, before their characters are compared.
+            powers = FACTOR ** np.arange(1, size + 1, dtype=np.uint64)
+            sums = sum((codes[starts + i] * power for i, power in enumerate(powers)), np.zeros(len(starts), np.uint64))
+            likely = np.isin(sums, np.array([(wanted * powers).sum() for _, wanted in items], np.uint64))
+            for start, t in zip(starts[likely].tolist(), texts[likely].tolist()):
+                span = codes[start : start + size].tobytes()
+                if span in places:
+                    places[span].setdefault(t, start)
+            for item_id, wanted in items:
+                for t, start in places[wanted.tobytes()].items():
+                    yield t, item_id, start, start + size
+
     def search(self, texts: pa.Array) -> list[list[tuple[int, int, int, int]]]:
         """For each text (item_id, start, end, edits) of the items it holds a piece of."""
         out: list[list[tuple[int, int, int, int]]] = [[] for _ in range(len(texts))]
@@ -157,6 +189,9 @@ class PassageIndex:
                     match = int(cost), int(start), int(places[end - 1] - offsets[t] + 1)
                     key = int(t), self.items[p]
                     found[key] = min(found.get(key, match), match)
+        for t, item, start, end in self.whole_items(codes, first):
+            match = 0, int(places[start] - offsets[t]), int(places[end - 1] - offsets[t] + 1)
+            found[t, item] = min(found.get((t, item), match), match)
         for (t, item), (cost, start, end) in sorted(found.items()):
             out[t].append((item, start, end, cost))
         return out
@@ -193,7 +228,9 @@ def leaks(benchmark: DataFrame) -> Column:
     Case, punctuation and spacing don't count. An item is found if a text holds
     any of its pieces of 60 characters (a shorter item: all of it) with at most
     8 edits per 100. Pieces start 15 characters apart, so every run of 74
-    characters of an item, some 13 words, holds a whole one. Texts are searched
+    characters of an item, some 13 words, holds a whole one. Items of fewer than
+    16 characters must stand in the text exactly, between word boundaries; one of
+    a single common word is found wherever that word stands. Texts are searched
     whole; null and empty ones hold nothing. The benchmark is the query
     set: it goes to the executors in blocks of bounded size, each a pass.
     """

@@ -116,11 +116,11 @@ def test_benchmark_passages_are_found_with_few_edits(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item), (2, other), (3, short), (4, None), (None, make(30))], "item_id long, text string")
     found = leaks.leaked_passages(docs, benchmark).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (7, 1), (7, 2), (8, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (6, 3), (7, 1), (7, 2), (8, 1)}
     text = dict(rows)
     for r in found:
         assert r.edits <= 8 and 0 <= r.start < r.end <= len(text[r.doc_id])
-    assert {r.doc_id for r in leaks.without_leaks(docs, benchmark).collect()} == {3, 4, 5, 6}
+    assert {r.doc_id for r in leaks.without_leaks(docs, benchmark).collect()} == {3, 4, 5}
     assert leaks.leaked_passages(docs, benchmark.limit(0)).count() == 0
 
 
@@ -134,6 +134,24 @@ def test_benchmark_passages_are_found_at_every_offset(spark):
     assert sorted(r.doc_id for r in found) == [at for at, _ in rows]
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    items = [(1, "中国的首都是哪里？"), (2, "Art of war"), (3, "日本で一番高い山は何という名前の山ですか。"), (4, "?!"), (5, "art of WAR!")]
+    rows = [
+        (1, "请问中国的首都是哪里"),
+        (2, "The art of war, a book"),
+        (3, "part of warsaw"),
+        (4, "問題:日本で一番高い山は何という名前の山ですか?富士山"),
+        (5, "art of"),
+        (6, "war"),
+        (7, "state-of-the-art of war"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = leaks.leaked_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (2, 5), (4, 3), (7, 2), (7, 5)}
+    text = dict(rows)
+    assert {text[r.doc_id][r.start : r.end] for r in found if r.item_id < 3} == {"中国的首都是哪里", "art of war"}
+
+
 def test_licence_notices_by_dice(spark):
     notice = licenses.NOTICES["MIT"][2]
     wrapped = re.sub(r"(.{60}\S*) ", r"\1\n", notice)
