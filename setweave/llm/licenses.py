@@ -64,22 +64,25 @@ NOTICES = {
 }
 
 
-def word_pairs(passages: Column) -> Column:
-    """For each passage of an array, its distinct pairs of neighbouring words, in lower case and without punctuation."""
+def all_word_pairs(passages: Column) -> Column:
+    """For each passage of an array, its pairs of neighbouring words in order, in lower case and without punctuation."""
     words = F.transform(passages, lambda p: F.array_remove(F.split(F.lower(p), r"[^\p{L}\p{N}]+"), ""))
     count = lambda w: F.greatest(F.size(w) - 1, F.lit(0))
     pair = lambda a, b: F.concat(a, F.lit(" "), b)
-    return F.transform(
-        words, lambda w: F.array_distinct(F.zip_with(F.slice(w, F.lit(1), count(w)), F.slice(w, F.lit(2), count(w)), pair))
-    )
+    return F.transform(words, lambda w: F.zip_with(F.slice(w, F.lit(1), count(w)), F.slice(w, F.lit(2), count(w)), pair))
+
+
+def word_pairs(passages: Column) -> Column:
+    """For each passage of an array, its distinct pairs of neighbouring words."""
+    return F.transform(all_word_pairs(passages), F.array_distinct)
 
 
 def notice_pairs(spark: SparkSession, notices: Mapping[str, list[str]]) -> DataFrame:
-    """license_id, notice, n_pairs and pairs of every notice of at least two words."""
+    """license_id, notice, run (all pairs in order), pairs (distinct) and n_pairs of every notice of at least two words."""
     rows = [(name, n, text) for name, texts in notices.items() for n, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "license_id string, notice int, text string")
-    table = table.select("license_id", "notice", word_pairs(F.array("text"))[0].alias("pairs"))
-    return table.withColumn("n_pairs", F.size("pairs")).where("n_pairs > 0")
+    table = table.select("license_id", "notice", all_word_pairs(F.array("text"))[0].alias("run"))
+    return table.withColumn("pairs", F.array_distinct("run")).withColumn("n_pairs", F.size("pairs")).where("n_pairs > 0")
 
 
 def telling_words(table: list, least: float) -> list[str]:
@@ -102,6 +105,43 @@ def telling_words(table: list, least: float) -> list[str]:
     return sorted(chosen)
 
 
+def notice_windows(run: Column, table: list, least: float) -> Column:
+    """Places in a text, given by all its word pairs, that match a notice: less (the score below zero), license_id, at and end.
+
+    A match holds at least one of a notice's longest pairs, by the same count
+    as for telling words. Around each, windows of the notice's own length are
+    compared with it, shifted by as many words as a match can lack. Of
+    matches that overlap only the best counts.
+    """
+    anchors: dict[str, list[Column]] = {}
+    for row in table:
+        spare = int(row.n_pairs - least * row.n_pairs / (2 - least) + 1e-9)
+        chosen = sorted(row.pairs, key=lambda p: (-len(p), p))[: spare + 1]
+        notice = [F.lit(row.license_id).alias("license_id"), F.array(*map(F.lit, row.pairs)).alias("pairs"), F.lit(len(row.run)).alias("n")]
+        for offset, pair in enumerate(row.run):
+            if pair in chosen:
+                anchors.setdefault(pair, []).append(F.struct(*notice, F.lit(offset).alias("offset"), F.lit(spare).alias("spare")))
+    known = F.create_map(*(c for pair, found in anchors.items() for c in (F.lit(pair), F.array(*found))))
+
+    def window(notice: Column, at: Column) -> Column:
+        return F.struct(notice["license_id"].alias("license_id"), notice["pairs"].alias("pairs"), notice["n"].alias("n"), at.alias("at"))
+
+    def around(pair: Column, i: Column) -> Column:
+        shifts = lambda a: F.sequence(F.greatest(i + 1 - a["offset"] - a["spare"], F.lit(1)), F.greatest(i + 1 - a["offset"] + a["spare"], F.lit(1)))
+        return F.when(pair.isin(*anchors), F.flatten(F.transform(known[pair], lambda a: F.transform(shifts(a), lambda at: window(a, at)))))
+
+    def score(w: Column) -> Column:
+        held = F.array_distinct(F.slice(run, w["at"], w["n"]))
+        dice = F.size(F.array_intersect(held, w["pairs"])) * 2 / (F.size(held) + F.size(w["pairs"]))
+        return F.struct((-dice).alias("less"), w["license_id"].alias("license_id"), w["at"].alias("at"), (w["at"] + w["n"] + 1).alias("end"))
+
+    windows = F.array_distinct(F.flatten(F.array_compact(F.transform(run, around))))
+    matches = F.sort_array(F.filter(F.transform(windows, score), lambda m: m["less"] <= -least))
+    apart = lambda kept, m: ~F.exists(kept, lambda k: (k["at"] < m["end"]) & (m["at"] < k["end"]))
+    none = F.array().cast("array<struct<less:double,license_id:string,at:int,end:int>>")
+    return F.aggregate(matches, none, lambda kept, m: F.when(apart(kept, m), F.concat(kept, F.array(m))).otherwise(kept))
+
+
 def scan_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTICES, least: float = 0.8) -> DataFrame:
     """doc_id, license_id, best score and number of passages for every licence noticed in a text.
 
@@ -112,9 +152,13 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTIC
     times the notice's size, and at least one of a few telling words, so other
     passages are passed over before their pairs are built, and a passage is
     compared only with notices in its size range. Each passage counts for its
-    best notice only, ties going to the first identifier. Texts that are null,
-    empty or without notices
-    give no rows; repeated rows of a doc_id count together.
+    best notice only, ties going to the first identifier.
+
+    Notices with other words around them, in running sentences or in comment
+    blocks, are found by windows of words. Since these also find most notices
+    that are passages of their own, the number of passages is the larger of both
+    counts. Texts that are null, empty or without notices give no rows; repeated
+    rows of a doc_id count together.
     """
     spark = documents.sparkSession
     table = notice_pairs(spark, notices).collect()  # as long as the parameter
@@ -141,11 +185,14 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, list[str]] = NOTIC
     dice = lambda n: F.size(F.array_intersect(F.col("pairs"), n["pairs"])) * 2 / (size + n["n"])
     scored = F.transform(near, lambda n: F.struct((-dice(n)).alias("less"), n["license_id"].alias("license_id")))
     best = F.array_min(scored)
+    whole = found.select("doc_id", best.alias("best"), F.lit(1).alias("whole")).where(F.col("best.less") <= -least)
+    places = F.transform(all_word_pairs(F.array("text")), lambda run: notice_windows(run, table, least))[0]
+    within = documents.where(F.lower("text").rlike(telling)).select("doc_id", F.explode_outer(places).alias("best"))
+    within = within.where("best is not null").select("doc_id", F.struct("best.less", "best.license_id").alias("best"), F.lit(0).alias("whole"))
     return (
-        found.select("doc_id", best.alias("best"))
-        .where(F.col("best.less") <= -least)
+        whole.unionAll(within)
         .groupBy("doc_id", F.col("best.license_id").alias("license_id"))
-        .agg((-F.min("best.less")).alias("score"), F.count("*").alias("passages"))
+        .agg((-F.min("best.less")).alias("score"), F.greatest(F.count_if(F.col("whole") == 1), F.count_if(F.col("whole") == 0)).alias("passages"))
     )
 
 

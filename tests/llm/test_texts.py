@@ -160,6 +160,21 @@ def test_licence_notices_by_dice(spark):
     assert sorted((r.doc_id, r.license_id, round(r.score, 6)) for r in found) == [(1, "MIT", 1.0), (2, "MIT", 1.0)]
 
 
+def test_licence_notices_among_other_words(spark):
+    header = re.sub(r"(.{60}\S*) ", r"\1\n * ", licenses.NOTICES["GPL-3.0"][1])
+    rows = [
+        (1, f"/*\n * frob.c - frobs things\n * Copyright (C) 2020 Jane Doe\n *\n * {header}\n *\n * It comes without any warranty.\n */\nint x;"),
+        (2, "Copyright 2020 Jane Doe. Released under the MIT License."),
+        (3, "The tool that we wrote last year for the team was released under the MIT license, and so were its plugins."),
+        (4, "See below. This work is licensed under the GNU General Public License, version 3. Released under the MIT License. Thanks!"),
+        (5, "They were released under the bridge with a fishing license."),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license_id, r.score, r.passages) for r in found) == [
+        (1, "GPL-3.0", 1.0, 1), (2, "MIT", 1.0, 1), (3, "MIT", 1.0, 1), (4, "GPL-3.0", 1.0, 1), (4, "MIT", 1.0, 1)
+    ]
+
+
 def test_quality_ranking_holds_out_labels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scored = quality.document_quality(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
