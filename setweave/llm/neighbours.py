@@ -20,8 +20,8 @@ SETTLED = 0.2  # the build ends when a round renews no more than this share of n
 LINKS = 64  # links of a vector in the finished graph, which go both ways
 BEAM = 300  # best vectors that a query keeps, and follows the links of
 WIDTH = 64  # vectors that a query follows at a time
-ENTRIES = 1000  # vectors that a search may start from
-LIST = "array<struct<sim:int,id:long>>"
+ENTRIES = 1000  # vectors that a search may start from, and as many of the longest
+LIST = "array<struct<sim:float,id:long>>"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -34,29 +34,33 @@ def usable(vectors: DataFrame) -> DataFrame:
 
 
 def encode(vectors: DataFrame) -> DataFrame:
-    """id and code: each vector in bytes, with one more component that makes all lengths equal.
+    """id, code and square: each vector in single precision, with one more component that makes all lengths equal, and its squared length.
 
     Among vectors of one length the largest inner product is also the nearest
-    vector, which is what a neighbour graph needs. Codes only guide the search.
+    vector, which is what a neighbour graph needs. The component is stored less
+    the longest length: distances stay the same, and one very long vector
+    doesn't cost the others their precision. Vectors are scaled by the longest.
     """
-    norm = lambda v: F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x)
-    longest, largest = vectors.agg(F.max(norm("vec")), F.max(F.array_max(F.transform("vec", F.abs)))).first()
-    longest = longest or 1.0
+    largest = vectors.agg(F.max(F.array_max(F.transform("vec", F.abs)))).first()[0] or 1.0
+    scaled = vectors.select("id", F.transform("vec", lambda x: x / largest).alias("vec"))
+    square = F.aggregate("vec", F.lit(0.0), lambda s, x: s + x * x)
+    longest = scaled.agg(F.max(square)).first()[0] or 1.0
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = len(batch)
             x = batch.column("vec").flatten().to_numpy(zero_copy_only=False).reshape(n, -1) if n else np.zeros((0, 1))
-            rest = np.sqrt(np.maximum(longest - (x * x).sum(axis=1), 0))
-            top = max(largest or 1.0, np.sqrt(longest) / 4)
-            codes = np.clip(np.rint(np.c_[x, rest] * (127 / top)), -127, 127).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([c.tobytes() for c in codes], pa.binary())], ["id", "code"])
+            squares = (x * x).sum(axis=1)
+            rest = -squares / (np.sqrt(longest) + np.sqrt(np.maximum(longest - squares, 0)))
+            codes = np.c_[x, rest].astype(np.float32)
+            columns = [batch.column("id"), pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(squares)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "code", "square"])
 
-    return vectors.mapInArrow(pack, "id long, code binary")
+    return scaled.mapInArrow(pack, "id long, code binary, square double")
 
 
 def matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
 
 
 def meet(members: DataFrame, offers: int) -> DataFrame:
@@ -88,18 +92,22 @@ def meet(members: DataFrame, offers: int) -> DataFrame:
                     own, new = ids[part], fresh[part]
                     if len(own) < 2 or not new.any():
                         continue
-                    sims = codes[part] @ codes[part].T
+                    # Squared distances below zero; double precision tells near copies apart.
+                    x = codes[part].astype(np.float64)
+                    sims = x @ x.T
+                    squares = sims.diagonal().copy()
+                    sims = (2 * sims - squares[:, None] - squares).astype(np.float32)
                     sims[~(new[:, None] | new) | (own[:, None] == own) | (sims <= floor[part][:, None])] = -np.inf
                     count = min(offers, len(own))
                     best = np.argpartition(-sims, count - 1, axis=1)[:, :count]
                     sims = np.take_along_axis(sims, best, axis=1)
                     i, j = np.nonzero(sims > -np.inf)
-                    out.append((own[i], own[best[i, j]], sims[i, j].astype(np.int32)))
-            columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, t) for t in (np.int64, np.int64, np.int32)]
+                    out.append((own[i], own[best[i, j]], sims[i, j]))
+            columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0, t) for t in (np.int64, np.int64, np.float32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "sim"])
 
     laid = members.repartition(F.col("place")).sortWithinPartitions("place", "id")
-    return laid.mapInArrow(join, "id long, other long, sim int")
+    return laid.mapInArrow(join, "id long, other long, sim float")
 
 
 def with_last(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
@@ -126,7 +134,7 @@ def neighbour_graph(codes: DataFrame, rows: int) -> DataFrame:
     """
     # Several seatings, since those of one alone would never hear of the others.
     places = F.explode(F.transform(F.sequence(F.lit(1), F.lit(SEATINGS)), lambda i: F.xxhash64(i, F.pmod(F.xxhash64("id", i), F.lit(max(1, rows // 64))))))
-    start = codes.select(places.alias("place"), "id", "code").withColumns({"floor": F.lit(-(2**31)).cast("int"), "fresh": F.lit(True)})
+    start = codes.select(places.alias("place"), "id", "code").withColumns({"floor": F.lit(float("-inf")).cast("float"), "fresh": F.lit(True)})
     offered = meet(start, DEGREE // SEATINGS)
     state = codes.select("id", "code", F.array().cast(LIST).alias("near"))
     turn = 0
@@ -148,7 +156,7 @@ def neighbour_graph(codes: DataFrame, rows: int) -> DataFrame:
             links.select(F.col("b").alias("place"), F.col("a").alias("id"), "fresh")
         )
         full = F.size("near") >= DEGREE
-        cards = state.select("id", "code", F.when(full, F.element_at("near", -1)["sim"]).otherwise(-(2**31)).cast("int").alias("floor"))
+        cards = state.select("id", "code", F.when(full, F.element_at("near", -1)["sim"]).otherwise(float("-inf")).cast("float").alias("floor"))
         offered = meet(guests.join(cards, "id"), OFFERS)
 
 
@@ -173,7 +181,10 @@ def follow(steps: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(batch)), count)
             if not len(row):
                 continue
-            sims = np.einsum("ij,ij->i", matrix(inner.field("code")), matrix(batch.column("wanted"))[row]).astype(np.int32)
+            codes, wanted, sims = matrix(inner.field("code")), matrix(batch.column("wanted")), np.empty(len(row), np.float32)
+            for at in range(0, len(row), 1 << 14):
+                part = slice(at, at + (1 << 14))
+                sims[part] = np.einsum("ij,ij->i", codes[part].astype(np.float64), wanted[row[part]].astype(np.float64))
             good = np.flatnonzero(sims > batch.column("floor").to_numpy()[row])
             offsets = np.searchsorted(row[good], np.arange(len(batch) + 1)).astype(np.int32)
             found = pa.StructArray.from_arrays([pa.array(sims[good]), inner.field("other").take(pa.array(good))], ["sim", "id"])
@@ -182,20 +193,23 @@ def follow(steps: DataFrame) -> DataFrame:
     return steps.select("query", "wanted", "floor", "links").mapInArrow(score, f"query long, found {LIST}")
 
 
-def search_graph(graph: DataFrame, queries: DataFrame) -> DataFrame:
-    """query and near: up to ``BEAM`` vectors of the graph near each query (query, wanted), by greedy search.
+def search_graph(graph: DataFrame, codes: DataFrame, queries: DataFrame) -> DataFrame:
+    """query and near: up to ``BEAM`` vectors of the graph near each query (query, wanted, square), by greedy search.
 
-    A query starts from the best of a fixed number of entry vectors. In every
-    round it follows the links of its best vectors not followed yet, until it
+    A query starts from its own vector, since no links may lead into a group of
+    near copies, and from the best of a fixed number of entry vectors. The
+    longest are among these: they are near many queries, but few vectors link to
+    them. In every round it follows the links of its best vectors not followed yet, until it
     has followed all that it keeps.
     """
-    entries = graph.select("id", "code").orderBy(F.xxhash64("id")).limit(ENTRIES).collect()
-    ids = np.array([r.id for r in entries], np.int64)
-    codes = np.frombuffer(b"".join(bytes(r.code) for r in entries), np.int8).reshape(len(ids), -1).astype(np.float32)
+    orders = [F.xxhash64("id")], [F.desc("square"), F.xxhash64("id")]
+    entries = {r.id: bytes(r.code) for order in orders for r in codes.orderBy(*order).limit(ENTRIES).collect()}
+    ids = np.array(list(entries), np.int64)
+    starts = np.frombuffer(b"".join(entries.values()), np.float32).reshape(len(ids), -1).astype(np.float64)
 
     @F.arrow_udf(LIST)
     def enter(wanted: pa.Array) -> pa.Array:
-        sims = (matrix(wanted) @ codes.T).astype(np.int32)
+        sims = (matrix(wanted).astype(np.float64) @ starts.T).astype(np.float32)
         count = min(WIDTH, len(ids))
         top = np.argpartition(-sims, count - 1, axis=1)[:, :count]
         values = pa.StructArray.from_arrays([pa.array(np.take_along_axis(sims, top, 1).ravel()), pa.array(ids[top].ravel())], ["sim", "id"])
@@ -203,13 +217,15 @@ def search_graph(graph: DataFrame, queries: DataFrame) -> DataFrame:
 
     # Laid out once by id, so that a round moves the queries' steps only.
     links = stored(linked(graph), "links").repartition(F.col("id")).persist()
-    state = queries.select("query", "wanted", F.sort_array(enter("wanted"), asc=False).alias("near"), F.array().cast("array<long>").alias("done"))
+    own = F.array(F.struct(F.col("square").cast("float").alias("sim"), F.col("query").alias("id")))
+    near = best(F.array_union(enter("wanted"), own), BEAM)
+    state = queries.select("query", "wanted", near.alias("near"), F.array().cast("array<long>").alias("done"))
     while True:
         ahead = F.slice(F.array_except(F.transform("near", lambda n: n["id"]), "done"), 1, WIDTH)
         state = stored(state.withColumn("next", ahead), "search")
         if not state.where(F.size("next") > 0).limit(1).count():
             break
-        floor = F.when(F.size("near") >= BEAM, F.element_at("near", -1)["sim"]).otherwise(-(2**31)).cast("int")
+        floor = F.when(F.size("near") >= BEAM, F.element_at("near", -1)["sim"]).otherwise(float("-inf")).cast("float")
         steps = state.select("query", "wanted", floor.alias("floor"), F.explode("next").alias("id")).join(links, "id")
         found = follow(steps).groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
         near = best(F.array_union("near", F.coalesce("found", F.array().cast(LIST))), BEAM)
@@ -238,10 +254,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     codes = stored(encode(given.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")), "codes")
     graph = neighbour_graph(codes, codes.count())
     asked = same.where(is_query).select("id", "key").join(nodes, "key")
-    wanted = asked.select("node").distinct().join(codes, F.col("node") == F.col("id")).select(F.col("node").alias("query"), plain("code").alias("wanted"))
-    found = search_graph(graph, wanted)
-    # Codes are coarse: three times as many as asked for are compared exactly.
-    found = found.select(F.col("query").alias("node"), F.explode(F.slice("near", 1, 3 * k + 1)).alias("n")).select("node", F.col("n.id").alias("near"))
+    wanted = asked.select("node").distinct().join(codes, F.col("node") == F.col("id"))
+    found = search_graph(graph, codes, wanted.select(F.col("node").alias("query"), plain("code").alias("wanted"), "square"))
+    # Rounding may list a vector twice.
+    near = F.array_distinct(F.transform("near", lambda n: n["id"]))
+    found = found.select(F.col("query").alias("node"), F.explode(near).alias("near"))
     groups = members.join(nodes, "key").select(F.col("node").alias("near"), F.col("id").alias("vec_id"))
     pairs = asked.select(F.col("id").alias("query_id"), "node").join(found, "node").join(groups, "near").where("query_id <> vec_id")
     left, right = given.toDF("query_id", "x"), given.toDF("vec_id", "y")
@@ -253,7 +270,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
 
 def plain(code: str) -> Column:
     """A code without the component that evens out lengths, as queries are compared."""
-    return F.concat(F.substring(code, F.lit(1), F.octet_length(code) - 1), F.lit(b"\x00"))
+    return F.concat(F.substring(code, F.lit(1), F.octet_length(code) - 4), F.lit(bytes(4)))
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

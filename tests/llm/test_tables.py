@@ -1,6 +1,7 @@
 """Row numbers, sharding, mixing, archives, neighbours and the whole pipeline."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -77,6 +78,23 @@ def test_nearest_neighbours_against_all(spark):
     assert len(hits) == 30 and np.mean(hits) >= 0.9
 
 
+@pytest.mark.parametrize("kind", ["near copies", "one long vector"])
+def test_nearest_neighbours_of_uneven_vectors(spark, kind):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(3000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    if kind == "near copies":
+        vectors[:1000] = vectors[0] + rng.normal(size=(1000, 32)) * 0.003
+    else:
+        vectors[7] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vec array<double>")
+    found = neighbours.nearest(table, F.col("id") % 20 == 0).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    recall = [len(found[q] & set(np.argsort(-scores[q])[:20])) / 20 for q in range(0, 3000, 20)]
+    assert np.mean(recall) >= 0.95 and np.mean(recall[:50]) >= 0.95
+
+
 def test_pipeline_stages_take_odd_rows(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     docs = spark.read.parquet(f"{root}/documents.parquet").withColumns({"size": F.lit("x"), "copies": F.lit(None).cast("int")})
