@@ -228,8 +228,9 @@ def infer_types(t: Tables) -> DataFrame:
 def plain_double(value: Column) -> Column:
     """The text of a number read as a double, without an exponent."""
     short = value.cast("double").cast("string")
-    long = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.\d*?[1-9]|\.0)0*$", "$1")
-    return F.when(short.contains("E"), F.coalesce(long, value)).otherwise(short)
+    long = plain_digits(value)
+    long = F.when(long.rlike(r"^-?[0-9]+$"), F.concat(long, F.lit(".0"))).otherwise(long)
+    return F.when(short.contains("E"), long).otherwise(short)
 
 
 def plain_integer(value: Column) -> Column:

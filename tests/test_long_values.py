@@ -22,6 +22,9 @@ def test_typed_numbers_keep_their_decimal_text(spark):
         ("0.0005", "double", "0.0005"),
         ("10000000", "double", "10000000.0"),
         ("1.50", "double", "1.5"),
+        ("1.234567890123456E-10", "double", "0.0000000001234567890123456"),
+        ("-1E-30", "double", "-0." + "0" * 29 + "1"),
+        ("2e25", "double", "2" + "0" * 25 + ".0"),
         ("TRUE", "boolean", "true"),
         ("N/A", "string", None),
     ]
