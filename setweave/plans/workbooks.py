@@ -9,14 +9,15 @@ pos; sets without lines get a header-only workbook.
 
 Lines are assembled in Spark (one row per sheet line, every cell as text),
 then each sheet is serialised by one task and written straight to the
-output folder by that task. Excel caps a sheet at 1,048,576 rows, which
-also bounds what one task holds.
+output folder by that task. Excel caps a sheet at 1,048,576 rows. Longer
+sheets go on in further files with the header repeated ("Main [2].xlsx";
+labels never hold brackets), so the cap also bounds what one task holds.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from setweave.functions.xlsx import write_workbook
@@ -30,6 +31,7 @@ from setweave.tables import Tables, read_tables
 
 BANNER_ROWS = 3
 HEADER_ROW = -1
+SHEET_LINES = 1_048_576 - BANNER_ROWS - 1
 
 
 def feed_widths(parts: ReportParts) -> DataFrame:
@@ -78,12 +80,13 @@ def _book(banner: bool, note: str):
             grid += [[f"Timezone: {header['timezone']}"], [note], []]
         grid.append(list(header["cells"]))
         grid += [list(c) for c in data["cells"]]
-        sheet = header["sheet"]
+        sheet, chunk = header["sheet"], header["chunk"]
         return pd.DataFrame(
             {
                 "batch_id": [header["batch_id"]],
                 "sheet": [sheet],
-                "file_name": [f"{sheet}.xlsx"],
+                "chunk": [chunk],
+                "file_name": [f"{sheet} [{chunk + 1}].xlsx" if chunk else f"{sheet}.xlsx"],
                 "content": [write_workbook([(sheet, grid)])],
                 "data_rows": [len(data)],
                 "banner": [banner],
@@ -93,43 +96,50 @@ def _book(banner: bool, note: str):
     return build
 
 
-def workbook_contents(t: Tables, banner: bool = False, note: str = "") -> DataFrame:
-    """(batch_id, sheet, file_name, content, data_rows, banner) per exported workbook."""
+def workbook_contents(t: Tables, banner: bool = False, note: str = "", most: int = SHEET_LINES) -> DataFrame:
+    """(batch_id, sheet, chunk, file_name, content, data_rows, banner) per exported workbook of at most ``most`` lines."""
     parts = ReportParts(t)
     labels = parts.labels()
     lines = sheet_lines(parts).join(labels, ["batch_id", "set_ord"], "inner")
-    placed = lines.select(
-        "batch_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit(MAIN).alias("sheet"), F.col("row_index").alias("sheet_row"), "cells"),
-                F.struct(F.col("label").alias("sheet"), F.col("pos").alias("sheet_row"), "cells"),
-            )
-        ).alias("s"),
-    ).select("batch_id", "s.sheet", "s.sheet_row", "s.cells")
-    headers = sheet_list(parts).join(feed_widths(parts).select("batch_id", "header"), "batch_id", "inner")
-    headers = headers.select("batch_id", "sheet", F.lit(HEADER_ROW).cast("long").alias("sheet_row"), F.col("header").alias("cells"))
-    zones = t.batches.select("batch_id", "timezone")
-    rows = placed.unionByName(headers).join(zones, "batch_id", "inner")
-    schema = "batch_id long, sheet string, file_name string, content binary, data_rows long, banner boolean"
-    return rows.groupBy("batch_id", "sheet").applyInPandas(_book(banner, note), schema)
-
-
-def export_workbooks(t: Tables, root: str, banner: bool = False, note: str = "") -> DataFrame:
-    """Write every workbook below ``root``/batch_id=<id>/ and list them.
+    header_row, no_cells = F.lit(HEADER_ROW).cast("long"), F.lit(None).cast("array<string>")
+
+    def place(sheet: Column, row: Column) -> list[Column]:
+        """The line on its sheet, and before the first line of a further file a place for the header."""
+        chunk = F.floor(row / most).cast("long").alias("chunk")
+        line = F.struct(sheet.alias("sheet"), chunk, row.cast("long").alias("sheet_row"), F.col("cells"))
+        header = F.struct(sheet.alias("sheet"), chunk, header_row.alias("sheet_row"), no_cells.alias("cells"))
+        return [line, F.when((row >= most) & (row % most == 0), header)]
+
+    places = F.array(*place(F.lit(MAIN), F.col("row_index")), *place(F.col("label"), F.col("pos")))
+    placed = lines.select("batch_id", F.explode(F.array_compact(places)).alias("s")).select("batch_id", "s.*")
+    first = sheet_list(parts).select(
+        "batch_id", "sheet", F.lit(0).cast("long").alias("chunk"), header_row.alias("sheet_row"), no_cells.alias("cells")
+    )
+    heads = t.batches.select("batch_id", "timezone").join(feed_widths(parts).select("batch_id", "header"), "batch_id", "inner")
+    rows = placed.unionByName(first).join(heads, "batch_id", "inner")
+    cells = F.when(F.col("sheet_row") == HEADER_ROW, F.col("header")).otherwise(F.col("cells"))
+    rows = rows.select("batch_id", "sheet", "chunk", "sheet_row", cells.alias("cells"), "timezone")
+    schema = "batch_id long, sheet string, chunk long, file_name string, content binary, data_rows long, banner boolean"
+    return rows.groupBy("batch_id", "sheet", "chunk").applyInPandas(_book(banner, note), schema)
+
+
+def export_workbooks(t: Tables, root: str, banner: bool = False, note: str = "", most: int = SHEET_LINES) -> DataFrame:
+    """Write every workbook below ``root``/batch_id=<id>/ and list the sheets, each by its first file and all its lines.
 
     Workbooks are built and written in one pass; the listing of written
     files is stored beside them and read back.
     """
     root = root.rstrip("/")
-    books = workbook_contents(t, banner, note).withColumn(
+    books = workbook_contents(t, banner, note, most).withColumn(
         "path", F.concat(F.lit(root + "/batch_id="), F.col("batch_id").cast("string"), F.lit("/"), F.col("file_name"))
     )
     listing = f"{root}/_listing"
-    written = books.select("batch_id", "sheet", "file_name", "data_rows", "banner", "path", "content")
+    written = books.select("batch_id", "sheet", "chunk", "file_name", "data_rows", "banner", "path", "content")
     store_files(written).drop("path", "bytes").write.mode("overwrite").parquet(listing)
     spark = t.batches.sparkSession
-    return spark.read.parquet(listing).select("batch_id", "sheet", "file_name", "data_rows", "banner")
+    return spark.read.parquet(listing).groupBy("batch_id", "sheet").agg(
+        F.min_by("file_name", "chunk").alias("file_name"), F.sum("data_rows").alias("data_rows"), F.first("banner").alias("banner")
+    )
 
 
 def set_workbook_export_job(spark: SparkSession, root: str) -> DataFrame:

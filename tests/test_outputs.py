@@ -52,6 +52,21 @@ def test_workbooks_hold_flat_headers_and_lines(spark):
     assert fused == [header]
 
 
+def test_long_sheets_go_on_in_further_files(spark):
+    b = BatchBuilder()
+    golden_batch(b)
+    t = b.tables(spark)
+    whole, split = (tempfile.mkdtemp(prefix="workbooks-long-test-") for _ in range(2))
+    listing = sorted(export_workbooks(t, whole).collect())
+    assert sorted(export_workbooks(t, split, most=2).collect()) == listing
+    read = lambda root, name: read_first_sheet(open(os.path.join(root, "batch_id=1", name), "rb").read())
+    for sheet in ("Main", "Team- North-East"):
+        header, *lines = read(whole, f"{sheet}.xlsx")
+        assert read(split, f"{sheet}.xlsx") == [header, *lines[:2]]
+        assert read(split, f"{sheet} [2].xlsx") == [header, *lines[2:]]
+    assert len(os.listdir(os.path.join(split, "batch_id=1"))) == len(listing) + 2
+
+
 def test_workbook_banner(spark):
     b = BatchBuilder()
     golden_batch(b)
