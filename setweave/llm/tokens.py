@@ -70,7 +70,7 @@ class BytePairCounter:
         counts = np.array([len(b) for b in encoded])
         symbols = self.byte_ids[np.frombuffer(b"".join(encoded), dtype=np.uint8)]
         owner = np.repeat(np.arange(len(encoded)), counts)
-        while len(symbols) > 1:
+        while len(symbols):
             rank = self._ranks(symbols, owner)
             first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
             lengths = np.diff(np.r_[first, len(owner)])

@@ -104,6 +104,16 @@ def test_token_counts_equal_the_library(documents, texts):
         counter = tokens.BytePairCounter(json.load(source))
     odd = ["<|endoftext|>x<|endoftext|>", "aaaaaaa", "it's  \n\n 12ab!?", "中文 \U0001f600", " " * 50]
     assert counter.count(odd) == [len(library.encode(t, add_special_tokens=False).ids) for t in odd]
+    for word in ["the", " the", "information", "x", "", "zqxj"]:  # one text a batch, each counted anew
+        assert counter.count([word]) == [len(library.encode(word, add_special_tokens=False).ids)]
+
+
+def test_token_counts_do_not_depend_on_partitions(spark, documents):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    table = documents.unionAll(documents.limit(3)).select("doc_id", "text")
+    count = lambda n: sorted(tuple(r) for r in tokens.count_tokens(table.repartition(n), file).collect())
+    assert count(1) == count(60) and len(count(7)) == table.count()
+    assert tokens.count_tokens(table.limit(0), file).count() == 0
 
 
 def test_benchmark_passages_are_found_with_few_edits(spark):
