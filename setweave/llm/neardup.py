@@ -2,49 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from math import floor, sqrt
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from setweave.llm.components import connected_components
-from setweave.llm.minhash import BANDS, BITS, ROWS, distinct_shingles, signatures
+from setweave.llm.minhash import BANDS, BITS, ROWS, distinct_shingles, fine_bands, signatures
 from setweave.llm.ranks import stored
 from setweave.llm.words import limit_batches
 
-CENTRES = 4  # members of a bucket that all others are compared with at first
+CROWDED = 128  # members of a bucket that are all compared with each other if need be
+REFERENCES = 25  # members of a crowd whose common shingles the others are compared with
+MIDDLE = 8  # members nearest to the reference that all others of the crowd are compared with
 LOWEST = 0x1111111111111111  # the lowest bit of each minimum in a packed number
 
 
-def most_different(least: float) -> int:
-    """How many minima may differ in their low bits for a pair that is ``least`` similar.
+def agree(a: str, b: str, least: Column) -> Column:
+    """Whether two sets may be ``least`` similar by their packed bits.
 
     Of the minima that differ, some have equal low bits by chance. Six standard
     errors are allowed, so a pair at ``least`` is lost with a chance of one in a
-    billion.
-    """
-    share = least + (1 - least) * 2.0**-BITS
-    return floor(BANDS * ROWS * (1 - share + 6 * sqrt(share * (1 - share) / (BANDS * ROWS))))
-
-
-def plausible(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches (n_shingles, bits) may belong to sets that are ``percent`` / 100 alike.
-
-    Their sizes must allow it, and so must the estimate from their packed bits.
-    Built from integer functions, so that a join can sort out pairs before it
-    writes them.
+    billion. Built from plain functions, so that a join can sort out pairs
+    before it writes them.
     """
     different = F.lit(0)
     for i in range(BANDS * ROWS * BITS // 64):
-        x = F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])
+        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
         x = x.bitwiseOR(F.shiftright(x, 1))
         x = x.bitwiseOR(F.shiftright(x, 2))
         different += F.bit_count(x.bitwiseAND(F.lit(LOWEST)))
+    share = least + (1 - least) * 2.0**-BITS
+    return different <= BANDS * ROWS * (1 - share) + 6 * F.sqrt(BANDS * ROWS * share * (1 - share))
+
+
+def plausible(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches (n_shingles, bits) may belong to sets that are ``percent`` / 100 alike, by size and bits."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (different <= most_different(percent / 100))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & agree(f"{a}.bits", f"{b}.bits", F.lit(percent / 100))
+
+
+def differences_agree(a: str, b: str, percent: int) -> Column:
+    """Whether sets may be ``percent`` / 100 alike, by sketches (n_shingles, own, bits) of their differences from one reference.
+
+    The sets may differ in so many shingles only; what their differences hold
+    beyond that number (``own`` is the size of each) they must have in common.
+    """
+    allowed = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * ((100 - percent) / (100 + percent))
+    own = F.col(f"{a}.own") + F.col(f"{b}.own")
+    return agree(f"{a}.bits", f"{b}.bits", F.greatest((own - allowed) / (own + allowed), F.lit(0.0)))
 
 
 def shingle_sets(documents: DataFrame, ids: DataFrame, k: int) -> DataFrame:
@@ -69,6 +77,53 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
+def across(placed: DataFrame, test: Callable[[str, str, int], Column], percent: int) -> DataFrame:
+    """Pairs of members (band, key, crowd, doc_id, component, sketch) of one bucket that pass ``test`` and are in different components."""
+    side = lambda n: placed.select("band", "key", F.col("doc_id").alias(n), *(F.col(c).alias(f"{n}_{c}") for c in ("component", "crowd", "sketch")))
+    apart = F.expr("a < b and a_component <> b_component and coalesce(a_crowd <> b_crowd, true)")
+    return side("a").join(side("b"), ["band", "key"]).where(apart & test("a_sketch", "b_sketch", percent)).select("a", "b").distinct()
+
+
+def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be alike within each of ``crowds`` (crowd, doc_id, component).
+
+    Documents that are all much alike, such as letters from one template, can't
+    be told apart by what they share. So each is reduced to its difference
+    from a common reference: the shingles that most of some members have. Two
+    sets differ as much as their differences from any third set do. So a pair
+    that is alike either stays so close to the reference that it is linked with
+    the members nearest to it, or has much of its difference in common, which
+    MinHash of the differences shows. Pairs that are no more alike than
+    the whole crowd share next to nothing there.
+    """
+    members = stored(crowds.join(sets, "doc_id"), "crowds")
+    order = Window.partitionBy("crowd").orderBy(F.xxhash64("doc_id"), "doc_id")
+    some = members.withColumn("at", F.row_number().over(order)).where(F.col("at") <= REFERENCES)
+    counts = some.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").count()
+    common = some.groupBy("crowd").agg(F.count("*").alias("n")).join(counts, "crowd").groupBy("crowd").agg(
+        F.collect_list(F.when(2 * F.col("count") > F.col("n"), F.col("shingle"))).alias("reference")
+    )
+    own = F.array_union(F.array_except("shingles", "reference"), F.array_except("reference", "shingles"))
+    own = members.join(common, "crowd").select("crowd", "doc_id", "component", F.size("shingles").alias("n_shingles"), own.alias("shingles"))
+    own = stored(own.withColumn("own", F.size("shingles")), "differences")
+    nearest = own.withColumn("at", F.row_number().over(Window.partitionBy("crowd").orderBy("own", "doc_id"))).where(F.col("at") <= MIDDLE)
+    starred = own.select("crowd", F.col("doc_id").alias("x")).join(nearest.select("crowd", F.col("doc_id").alias("y")), "crowd").where("x <> y")
+    keyed = fine_bands(own.where("own > 0")).select(
+        F.posexplode("keys").alias("band", "key"), F.lit(None).cast("long").alias("crowd"), "doc_id", "component", F.struct("n_shingles", "own", "bits").alias("sketch")
+    )
+    return across(keyed, differences_agree, percent).unionAll(
+        starred.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    )
+
+
+def merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """node and component of ``found`` after further ``links`` between its components."""
+    ends = links.join(found.toDF("a", "x"), "a", "left").join(found.toDF("b", "y"), "b", "left")
+    joined = connected_components(ends.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
+    moved = found.join(joined.toDF("component", "to"), "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+    return moved.unionAll(joined.join(found, "node", "left_anti"))
+
+
 def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept of every document.
 
@@ -77,12 +132,20 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     links reach, named by its smallest doc_id, which is the document kept.
 
     Documents with equal sets form one class, of which only the first goes on.
-    Classes that agree in a band of minima share a bucket. Every member is
-    compared with a few centres of its bucket, which joins most of a group of
-    near copies by links that grow with its size, not its square. Members of a
-    bucket that are still in different components are then compared with each
-    other, so no link between components is missed. The packed low bits of the
-    minima sort out most pairs within the join; all others are confirmed on whole sets.
+    Classes that agree in a band of minima share a bucket.
+
+    1. Every member is compared with the centre of its bucket, the first in one
+       order of all documents. As all bands share that order, a member meets the
+       same few centres again and again, so these comparisons grow with the
+       size of a group, not its square.
+    2. Members of a bucket that are still in different components are compared
+       with each other.
+    3. Documents that meet in buckets of more than ``CROWDED`` members form a
+       crowd. Step 2 leaves out pairs of one crowd; these are found by what
+       the documents have of their own, see ``crowd_pairs``.
+
+    In steps 2 and 3 the packed low bits of the minima sort out most pairs
+    within the join. All others are confirmed on whole sets.
 
     Shorter texts have one shingle of all their words. Texts that are null or
     without words have none and are linked with nothing. Ids must not be null;
@@ -96,52 +159,29 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     members = members.select("doc_id", "bands", F.struct("n_shingles", "bits").alias("sketch"))
     sketches = members.select("doc_id", "sketch")
     buckets = members.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    # Each band has its own order, so that a member meets different centres in different bands.
-    orders = [F.min(F.struct(F.xxhash64("doc_id", "band", F.lit(i)), "doc_id")) for i in range(CENTRES)]
-    centres = (
-        buckets.groupBy("band", "key")
-        .agg(F.count("*").alias("n"), *(order.alias(f"c{i}") for i, order in enumerate(orders)))
-        .where("n > 1")
-        .select("band", "key", F.array_distinct(F.array(*(f"c{i}.doc_id" for i in range(CENTRES)))).alias("centres"))
-    )
+    first_of_all = F.min(F.struct(F.xxhash64("doc_id"), "doc_id"))["doc_id"]
+    centres = buckets.groupBy("band", "key").agg(F.count("*").alias("n"), first_of_all.alias("centre")).where("n > 1")
     shared = stored(buckets.join(centres, ["band", "key"]), "buckets")
-    starred = shared.select(F.col("doc_id").alias("x"), F.explode("centres").alias("y")).where("x <> y")
-    starred = starred.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    starred = shared.where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     starred = starred.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
-    first = stored(starred.where(plausible("a_sketch", "b_sketch", percent)).select("a", "b"), "pairs")
     sets = stored(shingle_sets(documents, shared.select("doc_id").distinct(), k), "shingles")
-    links = stored(confirm(first, sets, percent), "links")
+    links = stored(confirm(starred.where(plausible("a_sketch", "b_sketch", percent)).select("a", "b"), sets, percent), "links")
     found = connected_components(links)
 
     # Buckets that still hold several components.
-    placed = shared.select("band", "key", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = shared.select("band", "key", "n", "centre", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
     several = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(several.select("band", "key"), ["band", "key"], "left_semi").join(members, "doc_id")
+    placed = placed.join(several.select("band", "key"), ["band", "key"], "left_semi").join(sketches, "doc_id")
     placed = stored(placed, "open-buckets")
-    side = lambda n: placed.select(
-        "band",
-        "key",
-        F.col("doc_id").alias(n),
-        F.col("component").alias(f"{n}_c"),
-        F.col("sketch").alias(f"{n}_sketch"),
-        F.col("bands").alias(f"{n}_bands"),
-    )
-    # A pair that shares several buckets counts in the first one only.
-    shares = F.array_position(F.zip_with("a_bands", "b_bands", lambda x, y: x == y), True) == F.col("band") + 1
-    apart = F.expr("a < b and a_c <> b_c") & plausible("a_sketch", "b_sketch", percent) & shares
-    rest = side("a").join(side("b"), ["band", "key"]).where(apart).select("a", "b").join(first, ["a", "b"], "left_anti")
+    crowded = placed.where(F.col("n") > CROWDED)
+    crowds = stored(connected_components(crowded.select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))).toDF("doc_id", "crowd"), "crowds")
+    rest = across(placed.where(F.col("n") <= CROWDED).join(crowds, "doc_id", "left"), plausible, percent)
+    if not crowds.isEmpty():
+        inside = crowds.join(placed.select("doc_id", "component").distinct(), "doc_id")
+        rest = rest.unionAll(crowd_pairs(inside, sets, percent)).distinct()
     more = stored(confirm(rest, sets, percent), "links")
-    bridges = more.join(found.select(F.col("node").alias("a"), F.col("component").alias("x")), "a", "left").join(
-        found.select(F.col("node").alias("b"), F.col("component").alias("y")), "b", "left"
-    )
-    merged = connected_components(bridges.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b")))
-    final = (
-        classes.join(found, classes.a == found.node, "left")
-        .select("set_key", F.coalesce("component", "a").alias("c"))
-        .join(merged, F.col("c") == F.col("node"), "left")
-        .select("set_key", F.coalesce("component", "c").alias("component_id"))
-    )
+    final = classes.join(merged(found, more), F.col("a") == F.col("node"), "left").select("set_key", F.coalesce("component", "a").alias("component_id"))
     return signed.select("doc_id", "n_shingles", "set_key").join(final, "set_key", "left").select(
         "doc_id",
         "n_shingles",

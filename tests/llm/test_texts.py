@@ -45,8 +45,8 @@ def shingles(text, k):
     return {tuple(words[i : i + k]) for i in range(max(1, len(words) - k + 1))} if words else set()
 
 
-@pytest.mark.parametrize("k", [4, 5])
-def test_near_duplicates_are_all_linked(documents, texts, k):
+def linked_groups(texts, k):
+    """What near_duplicates should give, by comparing all pairs."""
     sets = {i: shingles(t, k) for i, t in texts}
     group = {i: i for i in sets}
 
@@ -58,10 +58,33 @@ def test_near_duplicates_are_all_linked(documents, texts, k):
             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0:
                 low, high = sorted((root(a), root(b)))
                 group[high] = low
-    found = {r.doc_id: r for r in neardup.near_duplicates(documents, k=k).collect()}
-    assert {i: (r.component_id, r.n_shingles, r.kept) for i, r in found.items()} == {
-        i: (root(i), len(s), root(i) == i) for i, s in sets.items()
-    }
+    return {i: (root(i), len(s), root(i) == i) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("k", [4, 5])
+def test_near_duplicates_are_all_linked(documents, texts, k):
+    found = {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in neardup.near_duplicates(documents, k=k).collect()}
+    assert found == linked_groups(texts, k)
+
+
+def test_near_duplicates_in_a_crowd(spark):
+    """Letters from one template, mostly 0.5 to 0.8 alike, with some pairs above."""
+    rng = random.Random(11)
+    template, texts = [f"w{i}" for i in range(150)], []
+    while len(texts) < 400:
+        words = list(template)
+        for _ in range(rng.choice([3, 5, 7, 9, 12])):
+            words[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+        if rng.random() < 0.15:  # a copy with a further change or two, linked with this one
+            for _ in range(rng.randint(1, 2)):
+                words[rng.randrange(150)] = "y"
+            texts.append(" ".join(words))
+    texts = list(enumerate(texts))
+    expected = linked_groups(texts, 4)
+    found = neardup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), k=4).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in found} == expected
+    assert 100 < len({c for c, _, _ in expected.values()}) < 390
 
 
 def test_repeated_passages_go(documents, texts):
