@@ -99,10 +99,10 @@ def _batched(rows: Iterator[tuple[int, bytes, bytes]], size: int = 64) -> Iterat
     yield _segment_table(held)
 
 
-def merged_sketch(hashes: DataFrame, read, bits: int, counted: bool = True) -> Broadcast:
-    """Sketch every partition of ``hashes``, merge the sketches by segment, and share the result.
+def merged_sketch(hashes: DataFrame, read, windows: int, bits: int, counted: bool = True) -> Broadcast:
+    """Sketch the partitions of ``hashes``, merge the sketches by segment, and share the result.
 
-    ``read`` gives a batch's window hashes. With ``counted`` the result marks
+    ``windows`` is about how many there are in all; ``read`` gives a batch's window hashes. With ``counted`` the result marks
     cells hit twice or more, else all that were hit.
     """
 
@@ -124,6 +124,10 @@ def merged_sketch(hashes: DataFrame, read, bits: int, counted: bool = True) -> B
         yield from _batched((at, pack(once), pack(twice)) for at, (once, twice) in held.items())
 
     schema = "segment int, once binary, twice binary"
+    # Every task sends a sketch, so there are no more tasks than keep the cores busy or fill their sketches.
+    partitions = hashes.rdd.getNumPartitions()
+    tasks = max(hashes.sparkSession.sparkContext.defaultParallelism, windows >> bits)
+    hashes = hashes.coalesce(tasks) if tasks < partitions else hashes
     parts = hashes.mapInArrow(sketch, schema).repartition(F.col("segment")).mapInArrow(merge, schema)
     bitmap = np.zeros(ROWS << bits - 3, np.uint8)
     for row in parts.select("segment", F.col("twice" if counted else "once").alias("cells")).toLocalIterator():
@@ -160,16 +164,18 @@ def find_windows(documents: DataFrame, sketch: Broadcast, bits: int, k: int, pla
 def repeated_places(documents: DataFrame, k: int) -> DataFrame:
     """doc_id and places (first words, in no order) of the windows that a document with a smaller id also holds."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = cell_bits(size / 6)  # words take six bytes or so
+    windows = size // 6  # words take six bytes or so
+    bits = cell_bits(windows)
     all_windows = lambda batch: sequences(split_words(batch.column("text")), k)[0][0]
-    sketch = merged_sketch(documents.select("text"), all_windows, bits)
+    sketch = merged_sketch(documents.select("text"), all_windows, windows, bits)
     first = find_windows(documents, sketch, bits, k, places=False).groupBy("h", "g").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
     )
     first = stored(first.where("first < last").drop("last"), "repeated-windows")
     # The windows that do repeat make a second, emptier sketch to find their places with.
-    bits = cell_bits(2 * first.count())
-    sketch = merged_sketch(first.select("h"), lambda batch: batch.column("h").to_numpy().view(np.uint64), bits, counted=False)
+    windows = first.count()
+    bits = cell_bits(2 * windows)
+    sketch = merged_sketch(first.select("h"), lambda batch: batch.column("h").to_numpy().view(np.uint64), windows, bits, counted=False)
     found = find_windows(documents, sketch, bits, k, places=True).join(first, ["h", "g"]).where("doc_id > first")
     return found.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
@@ -180,21 +186,37 @@ def remove_repeated(documents: DataFrame, k: int = WINDOW) -> DataFrame:
     A word goes if it lies in a window of ``k`` words that also starts in a
     document with a smaller doc_id, as the texts are before anything is removed.
     Kept words are joined by one space. Texts of fewer words, empty texts and
-    null texts (no words) lose nothing; repeats inside one document stay. Ids
-    must be unique; a row without an id neither loses words nor covers any.
-
-    A merged count-min sketch of all windows, which never counts too low, tells
-    which may occur twice. Only those are grouped exactly.
+    null texts (no words) lose nothing; repeats inside one document stay. A row
+    without an id neither loses words nor covers any. Rows that repeat an id
+    and its text all lose the same words; an id with several texts is an error.
+
+    Whole copies of an earlier text lose all their words, if they have ``k`` or
+    more, so only the first of equal texts is searched. A merged count-min
+    sketch of all its windows, which never counts too low, tells which may
+    occur twice. Only those are grouped exactly.
     """
     limit_batches(documents.sparkSession, megabytes=4)
     texts = documents.select("doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
+    keys = texts.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("x"), F.hash("text").alias("y"))
+    keys = stored(keys.distinct(), "text-keys")
+    several = keys.groupBy("doc_id").count().where("count > 1").first()
+    if several:
+        raise ValueError(f"doc_id {several.doc_id} has several texts")
+    firsts = keys.groupBy("x", "y").agg(F.min("doc_id").alias("first"))
+    copies = stored(keys.join(firsts, ["x", "y"]).where("doc_id > first").select("doc_id"), "copies")
+    searched = stored(texts.where("doc_id is not null").join(copies, "doc_id", "left_anti"), "first-texts")
+    places = repeated_places(searched, k).withColumn("copy", F.lit(False))
+    places = places.unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("places")):
+            for text, places, copy in zip(batch.column("text").to_pylist(), batch.column("places"), batch.column("copy").to_pylist()):
                 words = (text or "").encode().split()  # bytes split at the six ASCII spaces
+                if copy and len(words) >= k:
+                    rows.append((len(words), len(words), ""))
+                    continue
                 if not places.is_valid:
                     rows.append((len(words), 0, b" ".join(words).decode()))
                     continue
@@ -208,7 +230,7 @@ def remove_repeated(documents: DataFrame, k: int = WINDOW) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )
 
-    return texts.join(repeated_places(texts, k), "doc_id", "left").mapInArrow(
+    return texts.join(places, "doc_id", "left").mapInArrow(
         cut, f"doc_id {kind}, n_words long, n_removed long, kept_text string"
     )
 
