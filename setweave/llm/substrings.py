@@ -19,6 +19,7 @@ WINDOW = 13
 # it sorts out fewer of them and more go to the exact pass; results stay the same.
 MOST_CELLS = 28
 ROWS = 2
+BROADCAST_IDS = 2_000_000  # ids of copies up to this number are sent to all tasks (some 60 MB), more are joined by a shuffle
 SEGMENT = 1 << 16  # bytes of a sketch that are merged together
 
 
@@ -205,7 +206,8 @@ def remove_repeated(documents: DataFrame, k: int = WINDOW) -> DataFrame:
         raise ValueError(f"doc_id {several.doc_id} has several texts")
     firsts = keys.groupBy("x", "y").agg(F.min("doc_id").alias("first"))
     copies = stored(keys.join(firsts, ["x", "y"]).where("doc_id > first").select("doc_id"), "copies")
-    searched = stored(texts.where("doc_id is not null").join(copies, "doc_id", "left_anti"), "first-texts")
+    ids = F.broadcast(copies) if copies.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else copies
+    searched = stored(texts.where("doc_id is not null").join(ids, "doc_id", "left_anti"), "first-texts")
     places = repeated_places(searched, k).withColumn("copy", F.lit(False))
     places = places.unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy")))
 
