@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -193,6 +195,31 @@ def follow(steps: DataFrame) -> DataFrame:
     return steps.select("query", "wanted", "floor", "links").mapInArrow(score, f"query long, found {LIST}")
 
 
+@lru_cache
+def merge_lists(count: int):
+    """A function of two arrays of (sim, id) that gives the best ``count`` entries of both, each id once."""
+
+    def merge(near: pa.Array, more: pa.Array) -> pa.Array:
+        row, sim, ids = [], [], []
+        for side in (near, more):
+            inner = side.flatten()
+            row.append(np.repeat(np.arange(len(side)), pc.list_value_length(side).fill_null(0).to_numpy()))
+            sim.append(inner.field("sim").to_numpy())
+            ids.append(inner.field("id").to_numpy())
+        row, sim, ids = map(np.concatenate, (row, sim, ids))
+        order = np.lexsort((-sim, ids, row))
+        new = np.ones(len(order), bool)
+        new[1:] = (ids[order[1:]] != ids[order[:-1]]) | (row[order[1:]] != row[order[:-1]])
+        order = order[new]
+        order = order[np.lexsort((-ids[order], -sim[order], row[order]))]
+        first = np.searchsorted(row[order], np.arange(len(near) + 1))
+        order = order[np.arange(len(order)) - first[row[order]] < count]
+        values = pa.StructArray.from_arrays([pa.array(sim[order]), pa.array(ids[order])], ["sim", "id"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(row[order], np.arange(len(near) + 1)).astype(np.int32)), values)
+
+    return F.arrow_udf(merge, LIST)
+
+
 def search_graph(graph: DataFrame, codes: DataFrame, queries: DataFrame) -> DataFrame:
     """query and near: up to ``BEAM`` vectors of the graph near each query (query, wanted, square), by greedy search.
 
@@ -227,8 +254,8 @@ def search_graph(graph: DataFrame, codes: DataFrame, queries: DataFrame) -> Data
             break
         floor = F.when(F.size("near") >= BEAM, F.element_at("near", -1)["sim"]).otherwise(float("-inf")).cast("float")
         steps = state.select("query", "wanted", floor.alias("floor"), F.explode("next").alias("id")).join(links, "id")
-        found = follow(steps).groupBy("query").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-        near = best(F.array_union("near", F.coalesce("found", F.array().cast(LIST))), BEAM)
+        found = follow(steps).groupBy("query").agg(F.flatten(F.collect_list("found")).alias("found"))
+        near = merge_lists(BEAM)("near", "found")
         state = state.join(found, "query", "left").select("query", "wanted", near.alias("near"), F.concat("done", "next").alias("done"))
     links.unpersist()
     return state.select("query", "near")
@@ -242,7 +269,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     vectors as given; ties go to the smaller id. Equal vectors share a node of
     the graph, which stands for the k + 1 smallest ids, more than any result
     needs. Vectors that are null, empty, zero, of unusual length or with null
-    or non-finite components take no part. Ids must be unique.
+    or non-finite components take no part; if no others are left, the result is
+    empty. Ids must be unique.
     """
     limit_batches(vectors.sparkSession, rows=4000)
     given = stored(usable(vectors), "vectors")
@@ -252,13 +280,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     members = stored(members, "members")
     nodes = members.where("place = 0").select("key", F.col("id").alias("node"))
     codes = stored(encode(given.join(nodes.select(F.col("node").alias("id")), "id", "left_semi")), "codes")
-    graph = neighbour_graph(codes, codes.count())
+    rows = codes.count()
+    if not rows:
+        return given.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score"))
+    graph = neighbour_graph(codes, rows)
     asked = same.where(is_query).select("id", "key").join(nodes, "key")
     wanted = asked.select("node").distinct().join(codes, F.col("node") == F.col("id"))
     found = search_graph(graph, codes, wanted.select(F.col("node").alias("query"), plain("code").alias("wanted"), "square"))
-    # Rounding may list a vector twice.
-    near = F.array_distinct(F.transform("near", lambda n: n["id"]))
-    found = found.select(F.col("query").alias("node"), F.explode(near).alias("near"))
+    found = found.select(F.col("query").alias("node"), F.explode(F.array_distinct(F.transform("near", lambda n: n["id"]))).alias("near"))
     groups = members.join(nodes, "key").select(F.col("node").alias("near"), F.col("id").alias("vec_id"))
     pairs = asked.select(F.col("id").alias("query_id"), "node").join(found, "node").join(groups, "near").where("query_id <> vec_id")
     left, right = given.toDF("query_id", "x"), given.toDF("vec_id", "y")

@@ -78,6 +78,13 @@ def test_nearest_neighbours_against_all(spark):
     assert len(hits) == 30 and np.mean(hits) >= 0.9
 
 
+def test_no_neighbours_without_usable_vectors(spark):
+    table = spark.createDataFrame([(0, None), (20, [0.0, 0.0]), (40, [float("nan"), 1.0]), (60, [])], "id long, vec array<double>")
+    for rows in (table, table.limit(0)):
+        found = neighbours.nearest(rows, F.col("id") % 20 == 0)
+        assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.count() == 0
+
+
 @pytest.mark.parametrize("kind", ["near copies", "one long vector"])
 def test_nearest_neighbours_of_uneven_vectors(spark, kind):
     rng = np.random.default_rng(5)
