@@ -114,7 +114,11 @@ def classified_files(t: Tables, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFr
 def _classify(t: Tables, rules: Sequence[Rule]) -> DataFrame:
     catalog = catalog_with_counts(t)
     previews = file_preview_of(t.export_records).select("file_id", "preview")
-    files = catalog.join(previews, "file_id", "left")
+    return feeds_by_preview(catalog.join(previews, "file_id", "left"), rules)
+
+
+def feeds_by_preview(files: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
+    """Catalog rows with ``feed`` in place of their ``preview``."""
     name = F.lower(F.col("file_name"))
     text = F.coalesce(F.col("preview"), F.lit(""))
     unreadable = (F.col("record_count") == 0) & F.col("extension").isin(*SPREADSHEET_EXTENSIONS)

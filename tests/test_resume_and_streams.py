@@ -9,8 +9,10 @@ from setweave.operators.selection import select_batch_feeds
 from setweave.plans.daily import daily_set_report
 from setweave.plans.outputs import read_report
 from setweave.plans.resume import rerun_after_stop, restrict, resume_daily_reports
+from setweave.streaming.choose import SELECTION_SCHEMA, maintain_selection
 from setweave.streaming.maintain import (
     FILE_SCHEMA,
+    RECORD_SCHEMA,
     ROSTER_SCHEMA,
     arrivals,
     latest_rows,
@@ -19,8 +21,6 @@ from setweave.streaming.maintain import (
 )
 from setweave.tables import Tables
 
-SELECTION = "batch_id long, feed string, file_id long, file_name string, complete boolean, missing array<string>"
-
 
 def three_batches():
     b = BatchBuilder()
@@ -60,34 +60,65 @@ def test_resume_after_stop_equals_one_full_run(spark):
     assert flags == {(1, False), (2, True), (3, True)}
 
 
-def _land(spark, rows, schema, root, day_of):
-    """One Parquet file per arrival day, in day order."""
-    for i, day in enumerate(sorted({day_of(r) for r in rows})):
-        part = [r for r in rows if day_of(r) == day]
-        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{root}/slice={i:04d}")
+def _land(spark, slices, schema, root):
+    """One Parquet file per slice, in order."""
+    for i, rows in enumerate(slices):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/slice={i:04d}")
 
 
-def test_selection_stream_ends_equal_to_batch_job(spark):
+def _with_late_export():
     b = three_batches()
     # a later version of batch 1's productivity export arrives two days late
-    b.file(1, "Total_Productivity_Table-2.csv", [["Moderator", "Prod(Case/h)"], ["ann@example.com", "1"]], modified=ts(4, 9))
-    t = b.tables(spark)
+    late = b.file(1, "Total_Productivity_Table-2.csv", [["Moderator", "Prod(Case/h)"], ["ann@example.com", "1"]], modified=ts(4, 9))
+    return b, late
+
+
+def _arrive(spark, b, late, root):
+    """Records come before their listing, with it, in two parts, or after it; the late export comes last."""
+    ids = sorted({r[0] for r in b.records} - {late})
+    early, split, behind = ids[::3], ids[1::3], ids[2::3]
+    part = lambda keep: [r for r in b.records if keep(r)]
+    records = [
+        part(lambda r: r[0] in early or (r[0] in split and r[1] > 1)),
+        part(lambda r: r[0] in split and r[1] == 1),
+        part(lambda r: r[0] in behind),
+        part(lambda r: r[0] == late),
+    ]
+    files = [[f for f in b.files if f[0] in split], [f for f in b.files if f[0] not in split and f[0] != late], [f for f in b.files if f[0] == late]]
+    _land(spark, records, RECORD_SCHEMA, f"{root}/records")
+    _land(spark, files, FILE_SCHEMA, f"{root}/files")
+    _land(spark, [b.rosters[:1], b.rosters[1:]], ROSTER_SCHEMA, f"{root}/rosters")
+    return (arrivals(spark, f"{root}/{name}", schema) for name, schema in (("files", FILE_SCHEMA), ("records", RECORD_SCHEMA), ("rosters", ROSTER_SCHEMA)))
+
+
+def test_selection_stream_ends_equal_to_batch_job(spark):
+    b, late = _with_late_export()
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    files, records, _ = _arrive(spark, b, late, root)
+    start = lambda: maintain_selection(spark, b.tables(spark).batches, files, records, f"{root}/state", f"{root}/checkpoint")
+    run_to_end(start())
+    # After a restart a new export arrives, records first; what was known of the others still counts.
+    newer = b.file(2, "Label_ACCR_Total-2.csv", [["Moderator", "Sampled"]], modified=ts(5, 9))
+    _land(spark, [[r for r in b.records if r[0] == newer]], RECORD_SCHEMA, f"{root}/records/more")
+    run_to_end(start())
+    _land(spark, [[f for f in b.files if f[0] == newer]], FILE_SCHEMA, f"{root}/files/more")
+    run_to_end(start())
+    got = latest_rows(spark, f"{root}/state", SELECTION_SCHEMA)
+    assert _same(got, select_batch_feeds(b.tables(spark)).select(*got.columns))
+    chosen = {(r.batch_id, r.feed): r.file_id for r in got.collect()}
+    assert chosen[1, "productivity"] == late and chosen[2, "accuracy"] == newer
+
+
+def test_report_stream_ends_equal_to_batch_job(spark):
+    b, late = _with_late_export()
     root = tempfile.mkdtemp(prefix="stream-test-")
-    _land(spark, b.files, FILE_SCHEMA, f"{root}/files", lambda r: r[4].date())
-    _land(spark, b.rosters, ROSTER_SCHEMA, f"{root}/rosters", lambda r: r[3].date())
+    files, records, rosters = _arrive(spark, b, late, root)
+    columns = "batch_id long, set_ord long, set_name string, pos long, row_index long, " + ", ".join(
+        f"{feed}_record_no long" for feed in ("onduty", "productivity", "ur", "accuracy")
+    )
     query = maintain_batch_job(
-        spark,
-        t.batches,
-        t.export_records,
-        arrivals(spark, f"{root}/files", FILE_SCHEMA),
-        None,
-        select_batch_feeds,
-        SELECTION,
-        f"{root}/state",
-        f"{root}/checkpoint",
+        spark, b.tables(spark).batches, records, files, rosters, daily_set_report, columns, f"{root}/state", f"{root}/checkpoint"
     )
     run_to_end(query)
-    got = latest_rows(spark, f"{root}/state", SELECTION)
-    want = select_batch_feeds(b.tables(spark)).select(*got.columns)
-    assert _same(got, want)
-    assert got.where("batch_id = 1 AND feed = 'productivity'").first().file_name == "Total_Productivity_Table-2.csv"
+    got = latest_rows(spark, f"{root}/state", columns)
+    assert got.count() > 0 and _same(got, daily_set_report(b.tables(spark)).select(*got.columns))
