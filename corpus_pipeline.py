@@ -30,8 +30,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates.
 
-    Repeated rows leave one. Documents without words are no duplicates of each
-    other, and documents without an id can't be named as one: both stay.
+    Repeated rows leave one; rows without an id count as repeated if their texts
+    are equal. Documents without words are no duplicates of each other, and
+    those without an id can't be named as a near duplicate: both stay.
     """
     groups = near_duplicates(docs.where("doc_id is not null"))
     extra = groups.where("not kept").select("doc_id").distinct()
@@ -51,8 +52,12 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Shuffle the documents into shards, by a permutation of their order by doc_id and text."""
-    return shard_rows(docs, ["doc_id", "text"], SHARDS)
+    """Shuffle the documents into shards, by a permutation of their order by doc_id and a hash of the text.
+
+    The hash stands for the text because sorting sends samples of its keys to Spark's driver.
+    """
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return shard_rows(keyed, ["doc_id", "_text_key"], SHARDS).drop("_text_key")
 
 
 STAGES = [
