@@ -206,8 +206,11 @@ def remove_repeated(documents: DataFrame, k: int = WINDOW) -> DataFrame:
         raise ValueError(f"doc_id {several.doc_id} has several texts")
     firsts = keys.groupBy("x", "y").agg(F.min("doc_id").alias("first"))
     copies = stored(keys.join(firsts, ["x", "y"]).where("doc_id > first").select("doc_id"), "copies")
-    ids = F.broadcast(copies) if copies.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else copies
-    searched = stored(texts.where("doc_id is not null").join(ids, "doc_id", "left_anti"), "first-texts")
+    searched = texts.where("doc_id is not null")
+    if copies.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        searched = searched.join(F.broadcast(copies), "doc_id", "left_anti")
+    else:  # stored, so that the texts are shuffled once, not for each of the passes over them
+        searched = stored(searched.join(copies, "doc_id", "left_anti"), "first-texts")
     places = repeated_places(searched, k).withColumn("copy", F.lit(False))
     places = places.unionByName(copies.select("doc_id", F.array().cast("array<int>").alias("places"), F.lit(True).alias("copy")))
 
