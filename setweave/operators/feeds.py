@@ -15,37 +15,12 @@ from setweave.functions.text import clean_cells, normalize_account
 from setweave.operators.classify import classified_files
 from setweave.operators.headers import file_headers, with_key_columns
 from setweave.operators.selection import select_batch_feeds
+from setweave.operators.types import NA_TOKENS, inferred_types_of
 from setweave.notices import issue_warnings
 from setweave.tables import Tables, derive, read_tables
 
-# Cell texts read as missing values, as spreadsheet readers do by default.
-NA_TOKENS = (
-    "",
-    "#N/A",
-    "#N/A N/A",
-    "#NA",
-    "-1.#IND",
-    "-1.#QNAN",
-    "-NaN",
-    "-nan",
-    "1.#IND",
-    "1.#QNAN",
-    "<NA>",
-    "N/A",
-    "NA",
-    "NULL",
-    "NaN",
-    "None",
-    "n/a",
-    "nan",
-    "null",
-)
 SUMMARY_DATE = "Sum"
 
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN = r"^(?i)(true|false)$"
-
 
 def na_to_null(c: Column) -> Column:
     """Null for NA tokens and missing cells; the value otherwise."""
@@ -190,39 +165,10 @@ def header_columns(headers: DataFrame) -> DataFrame:
     )
 
 
-def inferred_types_of(values: DataFrame, columns: DataFrame) -> DataFrame:
-    """(file_id, col, name, type, nulls) from per-cell values, for every header column.
-
-    Each map task pre-aggregates its cells per column, so even a file holding
-    a large share of all rows shuffles only one partial row per column.
-    """
-    v = na_to_null(F.col("value"))
-    agg = values.groupBy("file_id", "col").agg(
-        F.count_if(v.isNull()).alias("nulls"),
-        F.count(v).alias("present"),
-        F.count_if(v.rlike(INTEGER)).alias("ints"),
-        F.count_if(v.rlike(DECIMAL)).alias("decimals"),
-        F.count_if(v.rlike(BOOLEAN)).alias("bools"),
-    )
-    agg = columns.join(agg, ["file_id", "col"], "left").fillna(
-        0, subset=["nulls", "present", "ints", "decimals", "bools"]
-    )
-    present = F.col("present")
-    kind = (
-        F.when(present == 0, "double")
-        .when(F.col("ints") == present, "long")
-        .when(F.col("decimals") == present, "double")
-        .when(F.col("bools") == present, "boolean")
-        .otherwise("string")
-    )
-    return agg.select("file_id", "col", "name", kind.alias("type"), F.col("nulls").cast("long"))
-
-
 def infer_types(t: Tables) -> DataFrame:
     """One type per column of every classified file, before any summary row is removed."""
     headers = file_headers(t)
-    values = column_values(data_records_of(headers, t.export_records))
-    return inferred_types_of(values, header_columns(headers))
+    return inferred_types_of(data_records_of(headers, t.export_records), header_columns(headers))
 
 
 def plain_double(value: Column) -> Column:
@@ -283,7 +229,7 @@ def sanitize_table(t: Tables) -> DataFrame:
     """Every data cell of every loaded feed table, cleaned when text, typed values unchanged."""
     headers = chosen_headers(t)
     data = chosen_data(t)
-    types = inferred_types_of(column_values(data), header_columns(headers)).select("file_id", "col", "type")
+    types = inferred_types_of(data, header_columns(headers)).select("file_id", "col", "type")
     rows = feed_rows_of(data).where(F.col("account_col").isNotNull())
     typed = column_values(rows).join(types, ["file_id", "col"], "inner")
     return typed.select(

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setweave.operators.feeds import DECIMAL, cell, feed_rows
+from setweave.operators.feeds import cell, feed_rows
+from setweave.operators.types import DECIMAL
 from setweave.operators.membership import membership_of
 from setweave.plans.daily import report_inputs
 from setweave.sources.rosters import roster_sets
