@@ -61,6 +61,22 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "b"))).count() == 0
 
 
+def test_archives_are_the_same_on_every_run(spark, tmp_path):
+    rows = [(i * i, "u", f"page {i % 31} " * (i % 31)) for i in range(100)] + [(49, "u", "other text"), (49, "v", "page 3 " * 3), (None, "u", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    runs = []
+    for i, parts in enumerate((1, 9)):
+        folder = tmp_path / str(i)
+        manifest = warc.write_archives(pages.repartition(parts), str(folder), file_bytes=1500, block_pages=20)
+        assert {r.path for r in manifest.collect()} == {str(f) for f in folder.iterdir()}
+        runs.append({f.name: f.read_bytes() for f in folder.iterdir()})
+    assert runs[0] == runs[1] and len(runs[0]) > 6
+    found = [(r.url, r.refers_to, r.payload) for r in warc.read_archives(manifest).where("page_id = 49").collect()]
+    assert [(u, to, p and bytes(p).decode()) for u, to, p in sorted(found, key=repr)] == [
+        ("u", None, "other text"), ("u", None, "page 7 " * 7), ("v", 9, None)
+    ]
+
+
 def test_nearest_neighbours_against_all(spark):
     rng = np.random.default_rng(4)
     vectors = rng.normal(size=(600, 12)) * rng.uniform(0.5, 2, (600, 1))
