@@ -208,6 +208,15 @@ def test_licence_notices_among_other_words(spark):
     ]
 
 
+def test_related_licences_are_told_apart(spark):
+    notices = [(name, text) for name, texts in licenses.NOTICES.items() for text in texts]
+    rows = [(i, text) for i, (_, text) in enumerate(notices)]
+    rows += [(100 + i, f"Read this before you copy anything. {text} Thanks to all.") for i, text in rows]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    names = [name for name, _ in notices]
+    assert sorted((r.doc_id, r.license_id) for r in found) == [*enumerate(names), *enumerate(names, 100)]
+
+
 def test_quality_ranking_holds_out_labels(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     scored = quality.document_quality(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
