@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from setweave.llm.ranks import number_rows, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+OFFSETS = 32  # random offsets that each source tries
 
 
 def word_count(text: Column) -> Column:
@@ -57,27 +58,42 @@ def mix_sources(
     starts at one random offset per source, and a row is taken once for each
     whole number that the sum passes while crossing it. So the copies taken up
     to any row are within one of those expected, and since neighbours are alike
-    in size, the words taken come near the target. A row is taken at most
+    in size, the words taken come near the target. In a source of few rows that
+    still depends on the offset, so of ``OFFSETS`` random ones each source keeps
+    that which takes the words nearest to its target. A row is taken at most
     ``most`` times. Reruns agree; rows without words and sources without words
     are never taken, an empty table gives an empty result.
     """
-    targets = source_targets(df.select("source", "size"), weights, share, most)
-    small = targets.limit(100_001).count() <= 100_000  # rows of a name and two numbers
-    targets = targets.withColumnRenamed("source", "_source")
     ranked = number_rows(df.drop("source_size", "target", "copies"), ["size", *order], within="source", name="_n")
-    joined = ranked.join(F.broadcast(targets) if small else targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    targets = source_targets(ranked.select("source", "size"), weights, share, most).withColumnRenamed("source", "_source")
+    few = targets.limit(100_001).count() <= 100_000  # rows of a name and a few numbers
+    of_source = lambda rows, facts: rows.join(F.broadcast(facts) if few else facts, F.col("source").eqNullSafe(F.col("_source")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    # An offset in 1024ths adds to whole numbers without rounding.
-    offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1024)) / 1024
-    passed = lambda n: F.floor(n * rate + offset)
-    copies = F.least(passed(F.col("_n") + 1) - passed(F.col("_n")), F.ceil(rate))
-    return joined.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0).cast("int")).drop("_n")
+
+    def copies(offset: Column) -> Column:
+        passed = lambda n: F.floor(n * rate + offset)
+        taken = F.least(passed(F.col("_n") + 1) - passed(F.col("_n")), F.ceil(rate))
+        return F.when(F.col("size") > 0, taken).otherwise(0).cast("int")
+
+    # Offsets in 1024ths add to whole numbers without rounding.
+    first = F.xxhash64(F.coalesce("_source", F.lit("")), F.lit(seed))
+    offsets = [F.pmod(first + i * (1024 // OFFSETS), F.lit(1024)) / 1024 for i in range(OFFSETS)]
+    miss = lambda offset: F.abs(F.sum(F.col("size") * copies(offset)) - F.first("target"))
+    nearest = F.array_min(F.array(*(F.struct(miss(offset).alias("miss"), F.lit(i).alias("i")) for i, offset in enumerate(offsets))))
+    chosen = of_source(ranked.select("source", "size", "_n"), targets).groupBy("_source").agg(nearest["i"].alias("_i"))
+    targets = stored(
+        targets.join(chosen.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s")))
+        .withColumn("_offset", F.element_at(F.array(*offsets), F.col("_i") + 1))
+        .drop("_s", "_i"),
+        "offsets",
+    )
+    return of_source(ranked, targets).withColumn("copies", copies(F.col("_offset"))).drop("_source", "_n", "_offset")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     return mix_sources(sized, ["doc_id"]).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies"
     )

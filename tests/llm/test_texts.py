@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,6 +225,24 @@ def test_quality_ranking_holds_out_labels(spark, data_dir):
     assert total > 30 and right > 0.95
 
 
+def test_quality_sees_the_order_of_words(spark):
+    """Made-up sentences of a small grammar are good, the same words in random order poor."""
+    rng = np.random.default_rng(5)
+    parts = [["the", "a", "every"], ["small", "old", "green", "tired"], ["dog", "clerk", "river", "child"], ["sees", "likes", "follows"]]
+
+    def text(ordered):
+        words = [str(rng.choice(part)) for _ in range(12) for part in parts]
+        return " ".join(words if ordered else rng.permutation(words))
+
+    rows = [(i, text(i % 2), i % 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_quality(table.select("doc_id", "text"), quality.fit_ranker(table.select("doc_id", "text"), table))
+    scores = scored.where(quality.held_out(F.col("doc_id"))).toPandas()
+    good = scores["doc_id"] % 2 == 1
+    assert good.sum() > 30 and ((scores["score"] >= quality.ACCEPT) == good).mean() > 0.95
+    assert scores["score"][good].median() > scores["score"][~good].median() + 0.3
+
+
 def test_quality_scores_every_text(documents, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     scored = quality.score_quality(documents, quality.fit_ranker(documents, labels))
