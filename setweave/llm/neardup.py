@@ -78,10 +78,13 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def across(placed: DataFrame, test: Callable[[str, str, int], Column], percent: int) -> DataFrame:
-    """Pairs of members (band, key, crowd, doc_id, component, sketch) of one bucket that pass ``test`` and are in different components."""
+    """Pairs of members (band, key, crowd, doc_id, component, sketch) of one bucket that pass ``test`` and are in different components.
+
+    The work lies in the comparisons, not the rows, so even small tables are dealt out by bucket instead of broadcast.
+    """
     side = lambda n: placed.select("band", "key", F.col("doc_id").alias(n), *(F.col(c).alias(f"{n}_{c}") for c in ("component", "crowd", "sketch")))
     apart = F.expr("a < b and a_component <> b_component and coalesce(a_crowd <> b_crowd, true)")
-    return side("a").join(side("b"), ["band", "key"]).where(apart & test("a_sketch", "b_sketch", percent)).select("a", "b").distinct()
+    return side("a").join(side("b").hint("merge"), ["band", "key"]).where(apart & test("a_sketch", "b_sketch", percent)).select("a", "b").distinct()
 
 
 def crowd_pairs(crowds: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
