@@ -8,6 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ SETTLED = 0.2  # the build ends when a round renews no more than this share of n
 LINKS = 64  # links of a vector in the finished graph, which go both ways
 BEAM = 300  # best vectors that a query keeps, and follows the links of
 WIDTH = 64  # vectors that a query follows at a time
+LAID = 4000  # vectors whose links share a partition, some 70 MB
 ENTRIES = 1000  # vectors that a search may start from, and as many of the longest
 LIST = "array<struct<sim:float,id:long>>"
 
@@ -242,8 +244,12 @@ def search_graph(graph: DataFrame, codes: DataFrame, queries: DataFrame) -> Data
         values = pa.StructArray.from_arrays([pa.array(np.take_along_axis(sims, top, 1).ravel()), pa.array(ids[top].ravel())], ["sim", "id"])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(wanted) + 1, dtype=np.int32) * count), values)
 
-    # Laid out once by id, so that a round moves the queries' steps only.
-    links = stored(linked(graph), "links").repartition(F.col("id")).persist()
+    # Laid out once by id, so that a round moves the queries' steps only. On disk, in
+    # partitions of bounded size: the links take many times the memory of the vectors.
+    links = stored(linked(graph), "links")
+    parts = links.count() // LAID + 1
+    few = parts <= int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = (links.repartition("id") if few else links.repartition(parts, "id")).persist(StorageLevel.DISK_ONLY)
     own = F.array(F.struct(F.col("square").cast("float").alias("sim"), F.col("query").alias("id")))
     near = best(F.array_union(enter("wanted"), own), BEAM)
     state = queries.select("query", "wanted", near.alias("near"), F.array().cast("array<long>").alias("done"))

@@ -94,6 +94,21 @@ def test_nearest_neighbours_against_all(spark):
     assert len(hits) == 30 and np.mean(hits) >= 0.9
 
 
+def test_links_of_vectors_stay_out_of_memory(spark, monkeypatch):
+    """They take many times the room of the vectors; a partition holds those of few vectors, however many there are."""
+    monkeypatch.setattr(neighbours, "LAID", 50)
+    follow, kept = neighbours.follow, []
+
+    def watched(steps):
+        kept.extend((i.memSize(), i.diskSize(), i.numPartitions()) for i in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+        return follow(steps)
+
+    monkeypatch.setattr(neighbours, "follow", watched)
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(np.random.default_rng(9).normal(size=(1500, 16)))]
+    assert neighbours.nearest(spark.createDataFrame(rows, "id long, vec array<double>"), F.col("id") % 20 == 0).count() == 75 * 20
+    assert kept and all(memory == 0 for memory, _, _ in kept) and any(disk > 0 and parts >= 30 for _, disk, parts in kept)
+
+
 def test_no_neighbours_without_usable_vectors(spark):
     table = spark.createDataFrame([(0, None), (20, [0.0, 0.0]), (40, [float("nan"), 1.0]), (60, [])], "id long, vec array<double>")
     for rows in (table, table.limit(0)):
