@@ -243,6 +243,22 @@ def test_quality_sees_the_order_of_words(spark):
     assert scores["score"][good].median() > scores["score"][~good].median() + 0.3
 
 
+def test_quality_compares_every_labelled_text():
+    """Made-up features: the derivatives equal those over all pairs, and no text is left out of a large set."""
+    rng = np.random.default_rng(4)
+    x, good, weights = rng.normal(size=(300, 3)), rng.random(300) < 0.2, np.array([0.5, -1, 0.1])
+    gap = (x[good][:, None] - x[~good]).reshape(-1, 3)
+    p = 1 / (1 + np.exp(gap @ weights))
+    slope, bend, pairs = quality.preferences(x, good, weights)
+    assert pairs == len(gap) and np.allclose(slope, p @ gap) and np.allclose(bend, (gap.T * (p * (1 - p))) @ gap)
+    many = rng.normal(size=(5000, 1))
+    for odd in (0, 2500, 4999):
+        moved = many.copy()
+        moved[odd] += 1
+        labels = np.arange(5000) % 3 == 0
+        assert quality.preferences(many, labels, np.ones(1))[0] != quality.preferences(moved, labels, np.ones(1))[0]
+
+
 def test_quality_scores_every_text(documents, spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     scored = quality.score_quality(documents, quality.fit_ranker(documents, labels))
