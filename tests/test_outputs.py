@@ -29,6 +29,25 @@ def test_manifest_lists_every_set_and_report_stacks_them(spark):
     assert main == [0, 1, 2, 3]
 
 
+def test_folders_of_few_rows_are_written_by_several_tasks(spark):
+    b = BatchBuilder()
+    for batch in range(1, 5):
+        golden_batch(b, batch)
+    root = tempfile.mkdtemp(prefix="outputs-tasks-test-")
+    write_report_outputs(b.tables(spark), root)
+    files = [f for _, _, names in os.walk(os.path.join(root, "report")) for f in names if f.startswith("part-")]
+    assert len({f.split("-")[1] for f in files}) > 1
+
+
+def test_stored_records_are_read_without_a_shuffle(spark):
+    b = BatchBuilder()
+    golden_batch(b)
+    root = tempfile.mkdtemp(prefix="stage-read-test-")
+    write_stage_outputs(b.tables(spark), root)
+    plan = stored_stage(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_workbooks_hold_flat_headers_and_lines(spark):
     b = BatchBuilder()
     golden_batch(b)
