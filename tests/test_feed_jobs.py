@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from setweave.operators import audit, feeds, headers, membership, selection
 from setweave.operators.types import inferred_types_of
-from setweave.plans import sheets
+from setweave.plans import daily, sheets
 
 
 @pytest.fixture(scope="module")
@@ -79,6 +79,16 @@ def test_rows_of_listed_accounts(golden):
     assert rows(unlisted, "feed", "account_key", "rows") == [("onduty", "cy@example.com", 1)]
 
 
+def test_report_reads_only_rows_of_listed_accounts(golden):
+    t, _ = golden
+    feed, accounts = daily.report_inputs(t)
+    members = membership.membership_of(accounts)
+    listed = {r.account_key for r in members.collect()}
+    assert feed.count() == 8 and {r.account_key for r in feed.collect()} <= listed
+    every = feeds.feed_rows(t)
+    assert membership.without_unlisted(every, members, most=0).count() == every.count() > 8
+
+
 def test_accounts_of_each_roster_set(golden):
     found = rows(membership.roster_distinct(golden[0]), "account_key", "listed")
     assert found == [
