@@ -22,6 +22,7 @@ from setweave.functions.text import clean_cells
 from setweave.plans.staging import staging_status_of
 from setweave.sources.catalog import supported_files
 from setweave.streaming.maintain import read_epochs, write_epoch
+from setweave.tables import few
 
 STAGE_SCHEMA = "batch_id long, file_id long, record_no long, cells array<string>"
 SUMMARY_SCHEMA = "file_id long, batch_id long, source_file string, records long, cells_total long, cells_changed long"
@@ -39,8 +40,10 @@ def maintain_stage(
     state = state.rstrip("/")
     catalog = supported_files(files).select("file_id", "batch_id", "file_name", "extension")
 
+    names = few(catalog.select("file_id", "batch_id", "file_name"))
+
     def step(arrived: DataFrame, epoch: int) -> None:
-        recs = arrived.join(catalog.select("file_id", "batch_id", "file_name"), "file_id", "inner")
+        recs = arrived.join(names, "file_id", "inner")
         recs = recs.withColumn("cleaned", clean_cells("cells")).persist()
         write_epoch(
             recs.select("batch_id", "file_id", "record_no", F.col("cleaned").alias("cells")).sortWithinPartitions(
@@ -86,7 +89,7 @@ def current_stage(spark: SparkSession, state: str) -> DataFrame:
     """Stage rows of the batches whose newest status accepts them."""
     accepted = current_status(spark, state).where(F.col("accepted")).select("batch_id")
     stage = read_epochs(spark, f"{state.rstrip('/')}/stage", STAGE_SCHEMA)
-    return stage.join(accepted, "batch_id", "left_semi").select("batch_id", "file_id", "record_no", "cells")
+    return stage.join(few(accepted), "batch_id", "left_semi").select("batch_id", "file_id", "record_no", "cells")
 
 
 def current_summary(spark: SparkSession, state: str) -> DataFrame:
