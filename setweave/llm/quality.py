@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from setweave.llm.ranks import stored
 from setweave.llm.words import BLOCK, Words, limit_batches, sequences, split_words, text_bytes
+from setweave.tables import few
 
 TOGETHER = 1000  # labelled texts, about, of which every good one is compared with every poor one
 DECAY = 1e-3  # pull of the weights towards zero
@@ -179,6 +180,14 @@ def fit_weights(rows: DataFrame, centre: np.ndarray, scale: np.ndarray) -> np.nd
     return weights
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, text, good, fold) of labelled documents that are not held out; other texts are not shuffled for it."""
+    rows = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+    rows = rows.select("doc_id", (F.col("quality") == 1).cast("int").alias("good"))
+    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
+    return documents.select("doc_id", "text").join(few(rows), "doc_id").withColumn("fold", fold)
+
+
 def fit_ranker(documents: DataFrame, labels: DataFrame) -> Ranker:
     """Fit on all labelled documents that are not held out.
 
@@ -187,11 +196,7 @@ def fit_ranker(documents: DataFrame, labels: DataFrame) -> Ranker:
     ranking learns how far such evidence holds for texts it was not taken from.
     """
     limit_batches(documents.sparkSession)
-    rows = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-    rows = rows.select("doc_id", (F.col("quality") == 1).cast("int").alias("good"))
-    chosen = documents.select("doc_id", "text").join(rows, "doc_id")
-    fold = F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(FOLDS)).cast("int")
-    chosen = stored(chosen.withColumn("fold", fold), "labelled-texts")
+    chosen = stored(labelled_texts(documents, labels), "labelled-texts")
     width = KINDS * BUCKETS
     parts = [f"n{i}" for i in range(FOLDS * 2)]  # poor and good texts of each fold
 

@@ -243,6 +243,14 @@ def test_quality_sees_the_order_of_words(spark):
     assert scores["score"][good].median() > scores["score"][~good].median() + 0.3
 
 
+def test_labels_find_their_texts_without_a_shuffle(spark):
+    table = spark.range(100).selectExpr("id AS doc_id", "CAST(id AS string) AS text", "CAST(id % 2 AS int) AS quality")
+    chosen = quality.labelled_texts(table.select("doc_id", "text"), table)
+    assert chosen.count() == table.where(~quality.held_out(F.col("doc_id"))).count()
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_quality_compares_every_labelled_text():
     """Made-up features: the derivatives equal those over all pairs, and no text is left out of a large set."""
     rng = np.random.default_rng(4)
