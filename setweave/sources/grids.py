@@ -19,7 +19,7 @@ import csv
 import io
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,31 +42,30 @@ def csv_records(content: bytes) -> list[list[str]]:
 
 
 def _grid_scanner(parse: Callable[[bytes], list[list[str]]]):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["content"]):
-                records = parse(bytes(content))
+                records = parse(content.as_py())
                 for start in range(0, len(records), BATCH_RECORDS):
                     chunk = records[start : start + BATCH_RECORDS]
-                    yield pd.DataFrame(
-                        {
-                            "file_id": [int(file_id)] * len(chunk),
-                            "record_no": range(start + 1, start + 1 + len(chunk)),
-                            "cells": chunk,
-                        }
-                    )
+                    columns = [
+                        pa.array([file_id.as_py()] * len(chunk), pa.int64()),
+                        pa.array(range(start + 1, start + 1 + len(chunk)), pa.int64()),
+                        pa.array(chunk, pa.list_(pa.string())),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["file_id", "record_no", "cells"])
 
     return scan
 
 
 def scan_csv_grids(files: DataFrame) -> DataFrame:
     """(file_id, record_no, cells) for every CSV file of (file_id, content)."""
-    return files.select("file_id", "content").mapInPandas(_grid_scanner(csv_records), GRID_SCHEMA)
+    return files.select("file_id", "content").mapInArrow(_grid_scanner(csv_records), GRID_SCHEMA)
 
 
 def scan_xlsx_grids(files: DataFrame) -> DataFrame:
     """(file_id, record_no, cells) of the first sheet of every workbook of (file_id, content)."""
-    return files.select("file_id", "content").mapInPandas(_grid_scanner(read_first_sheet), GRID_SCHEMA)
+    return files.select("file_id", "content").mapInArrow(_grid_scanner(read_first_sheet), GRID_SCHEMA)
 
 
 def read_file_contents(spark: SparkSession, location: str, glob: str = "*") -> DataFrame:

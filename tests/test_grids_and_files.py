@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,19 @@ def test_workbook_keeps_any_text_and_reads_only_the_first_sheet():
     assert read_first_sheet(content) == [r + [""] * (4 - len(r)) for r in rows]
 
 
+def test_reading_a_sheet_never_holds_its_whole_tree():
+    rows = [[f"{r}:{c}" for c in range(10)] for r in range(3000)]
+    content = write_workbook([("S", rows)])
+    tracemalloc.start()
+    try:
+        got = read_first_sheet(content)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert got == rows
+    assert peak < 3 * kept
+
+
 def test_csv_records_are_ragged_and_drop_one_bom():
     text = '\ufeff\ufeffa,"b,c"\r\n\r\n"x ""y""\r\nz",\r\n'
     assert csv_records(text.encode("utf-8")) == [["\ufeffa", "b,c"], [], ['x "y"\r\nz', ""]]
