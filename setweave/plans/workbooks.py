@@ -16,7 +16,8 @@ labels never hold brackets), so the cap also bounds what one task holds.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,27 +72,24 @@ def sheet_lines(parts: ReportParts) -> DataFrame:
 
 
 def _book(banner: bool, note: str):
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("sheet_row")
-        header = rows[rows["sheet_row"] == HEADER_ROW].iloc[0]
-        data = rows[rows["sheet_row"] != HEADER_ROW]
+    def build(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("sheet_row")
+        first = rows.slice(0, 1).to_pylist()[0]
+        data = rows.filter(pc.not_equal(rows["sheet_row"], HEADER_ROW))["cells"].to_pylist()
         grid = []
         if banner:
-            grid += [[f"Timezone: {header['timezone']}"], [note], []]
-        grid.append(list(header["cells"]))
-        grid += [list(c) for c in data["cells"]]
-        sheet, chunk = header["sheet"], header["chunk"]
-        return pd.DataFrame(
-            {
-                "batch_id": [header["batch_id"]],
-                "sheet": [sheet],
-                "chunk": [chunk],
-                "file_name": [f"{sheet} [{chunk + 1}].xlsx" if chunk else f"{sheet}.xlsx"],
-                "content": [write_workbook([(sheet, grid)])],
-                "data_rows": [len(data)],
-                "banner": [banner],
-            }
-        )
+            grid += [[f"Timezone: {first['timezone']}"], [note], []]
+        sheet, chunk = first["sheet"], first["chunk"]
+        book = {
+            "batch_id": first["batch_id"],
+            "sheet": sheet,
+            "chunk": chunk,
+            "file_name": f"{sheet} [{chunk + 1}].xlsx" if chunk else f"{sheet}.xlsx",
+            "content": write_workbook([(sheet, [*grid, first["cells"], *data])]),
+            "data_rows": len(data),
+            "banner": banner,
+        }
+        return pa.Table.from_pylist([book])
 
     return build
 
@@ -120,7 +118,7 @@ def workbook_contents(t: Tables, banner: bool = False, note: str = "", most: int
     cells = F.when(F.col("sheet_row") == HEADER_ROW, F.col("header")).otherwise(F.col("cells"))
     rows = rows.select("batch_id", "sheet", "chunk", "sheet_row", cells.alias("cells"), "timezone")
     schema = "batch_id long, sheet string, chunk long, file_name string, content binary, data_rows long, banner boolean"
-    return rows.groupBy("batch_id", "sheet", "chunk").applyInPandas(_book(banner, note), schema)
+    return rows.groupBy("batch_id", "sheet", "chunk").applyInArrow(_book(banner, note), schema)
 
 
 def export_workbooks(t: Tables, root: str, banner: bool = False, note: str = "", most: int = SHEET_LINES) -> DataFrame:
