@@ -12,10 +12,10 @@ micro-batch replaces what it had written.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
@@ -25,48 +25,36 @@ from setweave.sources.catalog import supported_files
 from setweave.streaming.maintain import BatchResults, read_buckets, write_buckets
 
 SELECTION_SCHEMA = "batch_id long, feed string, file_id long, file_name string, complete boolean, missing array<string>"
+STATE_COLUMNS = ("file_id", "batch_id", "file_name", "modified_us", "record_count", "preview")
 FACTS_SCHEMA = "file_id long, batch_id long, file_name string, modified_at timestamp, record_count long, preview string"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class FilePreviews(StatefulProcessor):
-    """Keeps the listing and the first lines of one file; forgets them when nothing has come for ``quiet`` time."""
+    """Keeps the listing and the first lines of one file; forgets them when nothing has come for ``quiet`` time.
+
+    All of it is one value, read once and written once however many lines
+    arrive, since each access to the state is a call from Python to Spark.
+    """
 
     def __init__(self, quiet: dt.timedelta):
         self.quiet_ms = int(quiet.total_seconds() * 1000)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.listing = handle.getValueState("listing", "batch_id long, file_name string, modified_at timestamp")
-        self.lines = handle.getMapState("lines", "record_no long", "line string")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        for part in rows:
-            for row in part[part.record_no.notna()].itertuples():
-                self.lines.updateValue((int(row.record_no),), (row.line,))
-            for row in part[part.record_no.isna()].itertuples():
-                self.listing.update((int(row.batch_id), row.file_name, row.modified_at))
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.quiet_ms)
-        if self.listing.exists():
-            lines = [line for _, (line,) in sorted((number, line) for (number,), line in self.lines.iterator())]
-            batch_id, file_name, modified_at = self.listing.get()
-            yield pd.DataFrame(
-                {
-                    "file_id": [key[0]],
-                    "batch_id": [batch_id],
-                    "file_name": [file_name],
-                    "modified_at": [modified_at],
-                    "record_count": [len(lines)],
-                    "preview": ["\n".join(lines).lower()],
-                }
-            )
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.listing.clear()
-        self.lines.clear()
-        return iter([])
+        self.file = handle.getValueState("file", "listing string, lines string", self.quiet_ms)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        known = self.file.get()
+        listing, lines = map(json.loads, known) if known else (None, {})
+        for row in rows:
+            if row.record_no is None:
+                listing = [row.batch_id, row.file_name, row.modified_us]
+            else:
+                lines[str(row.record_no)] = row.line
+        self.file.update((json.dumps(listing), json.dumps(lines)))
+        if listing:
+            preview = "\n".join(lines[number] for number in sorted(lines, key=int)).lower()
+            yield Row(**dict(zip(STATE_COLUMNS, (key[0], *listing, len(lines), preview))))
 
     def close(self) -> None:
         pass
@@ -87,16 +75,22 @@ def maintain_selection(
     A file's state is dropped once nothing has come for it for ``quiet`` time;
     what it was recognised as stays.
     """
-    # Timers are looked at when something arrives, not in empty micro-batches all the time.
+    # Old state is looked for when something arrives, not in empty micro-batches all the time.
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     state = state.rstrip("/")
     results = BatchResults(state, SELECTION_SCHEMA)
-    listed = supported_files(file_stream).select("file_id", "batch_id", "file_name", "modified_at")
+    listed = supported_files(file_stream).select(
+        "file_id", "batch_id", "file_name", F.unix_micros("modified_at").alias("modified_us")
+    )
     rows = listed.unionByName(preview_lines(record_stream), allowMissingColumns=True)
-    facts = rows.groupBy("file_id").transformWithStateInPandas(
-        FilePreviews(quiet), outputStructType=FACTS_SCHEMA, outputMode="Update", timeMode="ProcessingTime"
+    facts = rows.groupBy("file_id").transformWithState(
+        FilePreviews(quiet),
+        outputStructType=FACTS_SCHEMA.replace("modified_at timestamp", "modified_us long"),
+        outputMode="Update",
+        timeMode="ProcessingTime",
     )
+    facts = facts.withColumn("modified_us", F.timestamp_micros("modified_us")).withColumnRenamed("modified_us", "modified_at")
 
     def step(updated: DataFrame, epoch: int) -> None:
         updated = updated.persist()

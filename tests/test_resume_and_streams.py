@@ -1,15 +1,17 @@
 """Resuming reports after a stop, and results kept current from arrival streams."""
 
+import datetime as dt
 import tempfile
 
 from builders import BatchBuilder, golden_batch, ts
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from setweave.operators.selection import select_batch_feeds
 from setweave.plans.daily import daily_set_report
 from setweave.plans.outputs import read_report
 from setweave.plans.resume import rerun_after_stop, restrict, resume_daily_reports
-from setweave.streaming.choose import SELECTION_SCHEMA, maintain_selection
+from setweave.streaming.choose import SELECTION_SCHEMA, FilePreviews, maintain_selection
 from setweave.streaming.maintain import (
     FILE_SCHEMA,
     RECORD_SCHEMA,
@@ -91,6 +93,38 @@ def _arrive(spark, b, late, root):
     return (arrivals(spark, f"{root}/{name}", schema) for name, schema in (("files", FILE_SCHEMA), ("records", RECORD_SCHEMA), ("rosters", ROSTER_SCHEMA)))
 
 
+class CountedState:
+    """One stored value that counts how often it is read or written."""
+
+    def __init__(self):
+        self.value, self.calls = None, 0
+
+    def getValueState(self, name, schema, ttl=None):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls += 1
+        self.value = value
+
+
+def test_a_files_state_is_read_and_written_once_for_all_its_lines():
+    state = CountedState()
+    previews = FilePreviews(dt.timedelta(days=1))
+    previews.init(state)
+    line = lambda number: Row(batch_id=None, file_name=None, modified_us=None, record_no=number, line=f"L{number}")
+    assert list(previews.handleInputRows((5,), iter([line(n) for n in range(20, 1, -1)]), None)) == []
+    assert state.calls == 2
+    listing = Row(batch_id=1, file_name="a.csv", modified_us=7, record_no=None, line=None)
+    (facts,) = previews.handleInputRows((5,), iter([listing, line(1)]), None)
+    assert state.calls == 4
+    want = "\n".join(f"l{n}" for n in range(1, 21))
+    assert facts == Row(file_id=5, batch_id=1, file_name="a.csv", modified_us=7, record_count=20, preview=want)
+
+
 def test_selection_stream_ends_equal_to_batch_job(spark):
     b, late = _with_late_export()
     root = tempfile.mkdtemp(prefix="stream-test-")
