@@ -1,6 +1,7 @@
 """Resuming reports after a stop, and results kept current from arrival streams."""
 
 import datetime as dt
+import glob
 import tempfile
 
 from builders import BatchBuilder, golden_batch, ts
@@ -8,6 +9,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from setweave.operators.selection import select_batch_feeds
+from setweave.plans import resume
 from setweave.plans.daily import daily_set_report
 from setweave.plans.outputs import read_report
 from setweave.plans.resume import rerun_after_stop, restrict, resume_daily_reports
@@ -21,6 +23,7 @@ from setweave.streaming.maintain import (
     maintain_batch_job,
     run_to_end,
 )
+from setweave.store import latest_markers
 from setweave.tables import Tables
 
 
@@ -62,6 +65,18 @@ def test_resume_after_stop_equals_one_full_run(spark):
     assert flags == {(1, False), (2, True), (3, True)}
 
 
+def test_a_time_boxed_run_prepares_only_its_groups_and_writes_few_files(spark, monkeypatch):
+    t = three_batches().tables(spark)
+    root = tempfile.mkdtemp(prefix="resume-test-")
+    prepared = []
+    monkeypatch.setattr(resume, "restrict", lambda t, batches: prepared.append(batches.count()) or restrict(t, batches))
+    resume_daily_reports(t, root, batches_per_commit=1, max_groups=1)
+    assert prepared == [latest_markers(spark, root).count()] == [2]
+    resume_daily_reports(t, root, batches_per_commit=3)
+    assert read_report(spark, root).select("batch_id").distinct().count() == 3
+    assert glob.glob(f"{root}/report/run=*/*/") == []  # no folder for each batch or set
+
+
 def _land(spark, slices, schema, root):
     """One Parquet file per slice, in order."""
     for i, rows in enumerate(slices):
