@@ -171,3 +171,4 @@ def test_report_stream_ends_equal_to_batch_job(spark):
     run_to_end(query)
     got = latest_rows(spark, f"{root}/state", columns)
     assert got.count() > 0 and _same(got, daily_set_report(b.tables(spark)).select(*got.columns))
+    assert glob.glob(f"{root}/state/arrived/files/epoch=*/*/") == []  # listings lie in a few files
