@@ -20,7 +20,7 @@ def line_contents(t: Tables) -> DataFrame:
     rows, accounts = report_inputs(t)
     cells = F.slice(F.arrays_zip(F.col("names").alias("name"), F.col("cells").alias("value")), F.lit(1), F.size("names"))
     filled = F.array_sort(F.filter(cells, lambda c: c["value"] != ""))
-    content = F.sha2(F.to_json(filled), 256)
+    content = F.unhex(F.sha2(F.to_json(filled), 256))
     rows = rows.select("batch_id", "feed", "record_no", "account_key", content.alias("content"))
     return row_positions_of(fanout_of(rows, membership_of(accounts))).select(
         "batch_id", "set_ord", "pos", "feed", "content"

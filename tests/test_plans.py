@@ -2,6 +2,7 @@
 
 from builders import GOLDEN_ROSTER, BatchBuilder, golden_batch
 
+from setweave.operators.feeds import chosen_headers, data_records_of
 from setweave.plans.daily import daily_set_report
 
 
@@ -26,3 +27,11 @@ def test_report_plan_shape(spark, capsys):
         assert "BatchEvalPython" not in plan
         assert "SinglePartition" not in plan
     assert small.count("Scan ") == large.count("Scan ")
+
+
+def test_records_of_other_files_are_left_out_before_the_shuffle(spark, capsys):
+    b = BatchBuilder()
+    golden_batch(b)
+    t = b.tables(spark)
+    plan = plan_of(data_records_of(chosen_headers(t), t.export_records), capsys)
+    assert "Join type: LeftSemi" in plan and "BroadcastHashJoin" in plan
